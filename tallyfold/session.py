@@ -62,3 +62,26 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder (survives executor loss)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tallyfold`` importable in the Python workers that run its Arrow functions.
+
+    Clusters normally install the package or pass it with ``--py-files``; otherwise the
+    package folder is zipped once per application and added with ``addPyFile``, which copies
+    it to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED or "tallyfold" in (sc.getConf().get("spark.submit.pyFiles", "") or ""):
+        return
+    import shutil
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="tallyfold-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "tallyfold"), "zip", root_dir=os.path.dirname(pkg_dir),
+                                  base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
