@@ -89,9 +89,10 @@ def title_case(c) -> Column:
     expression stays inside generated code.
     """
     c = _lit(c)
-    x = F.regexp_replace(c, f"(?<![{_CASED}])\u00df", "ss")
+    sharp_s = F.regexp_replace(c, f"(?<![{_CASED}])\u00df", "ss")
+    x = F.when(F.instr(c, "\u00df") > 0, sharp_s).otherwise(c)
     x = F.regexp_replace(x, f"(?<=[^{_CASED} ])(?=[{_CASED}])", _TITLE_MARK + " ")
-    return F.regexp_replace(F.initcap(x), _TITLE_MARK + " ", "")
+    return F.replace(F.initcap(x), F.lit(_TITLE_MARK + " "), F.lit(""))
 
 
 @lru_cache(maxsize=1)

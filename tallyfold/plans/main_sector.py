@@ -44,7 +44,9 @@ def before_lookups(rows: DataFrame, history: bool = False) -> DataFrame:
                        F.col("Date_Key").alias("_raw_Date_Key"))
     x = cleaning.drop_blank_rows(kept, columns=data)
     x = cleaning.fill_from_column(x, "Project_Name", "Sub_Project_Name")
-    x = cleaning.clean_cells(x, columns=data)
+    # Title case cannot change how a measure parses (exponent letters are read in either
+    # case and every other letter makes the cell unparsable), so measures skip that step.
+    x = cleaning.clean_cells(x, columns=data, untitled=SECTOR_MEASURES)
     x = cleaning.fold_columns(x, SECTOR_FOLDED)
     period = date_key(F.col("_raw_Date_Key")) if history else file_date_key(F.col("_file"))
     x = (x.withColumn("Sector", file_sector(F.col("_file")))

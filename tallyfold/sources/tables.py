@@ -11,13 +11,29 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+# Tables smaller than this are never spread: a shuffle would cost more than it saves.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores (one large file
+    has one row group, so one task) over all cores with a round-robin repartition.  Large
+    tables already have many partitions and are left alone."""
+    sc = df.sparkSession.sparkContext
+    cores = sc.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= min_bytes and df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, columns=None, where=None) -> DataFrame:
     """Scan table ``name`` under ``base_dir``, optionally projecting and filtering.
 
     Projection and filter are plain ``select``/``filter`` calls, so Catalyst pushes them into
     the parquet scan (column pruning, row-group skipping).
     """
-    df = spark.read.parquet(table_path(base_dir, name))
+    df = spread(spark.read.parquet(table_path(base_dir, name)))
     if where is not None:
         df = df.filter(where)
     if columns:
