@@ -130,3 +130,28 @@ def rename_legacy_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product-mix rows under current header names (older layouts renamed)."""
     df = read_table(spark, base_dir, "mix_rows")
     return cleaning.rename_legacy_columns(df, cleaning.PRODUCT_MIX_LEGACY_RENAMES)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the jobs above
+# whose result SQL states directly; the tests compare each job with its statement.
+
+# Audit form of stored NLA: null counts 0, then truncated toward zero.
+AUDIT_NUMBER_SQL = """
+SELECT Surrogate_ID, NLA AS value, CAST(coalesce(trunc(NLA), 0) AS BIGINT) AS audit FROM sector_facts
+"""
+
+# Missing project names filled from the sub-project name of the same row.
+FILL_FROM_COLUMN_SQL = """
+SELECT _file, _row, coalesce(Project_Name, Sub_Project_Name) AS Project_Name FROM sector_rows
+"""
+
+# Rows with at least one non-null data cell.
+DROP_BLANK_ROWS_SQL = """
+SELECT * FROM sector_rows
+WHERE coalesce(Sector, Date_Key, Form, Project_Name, Sub_Project_Name, Project_City_Name, Project_District_Name,
+               Project_Status, Project_Phase, Sub_Project_Type, Grade, Developer, Constructor, Operator,
+               Construction_Status, Launch_Year, Latitude, Longtitude, Brand, Branded_Flag, NLA, GFA, Leased_Area,
+               Vacant_Area, Avg_Gross_Rent, New_Supply, Leased_Area_End_Of_Q, Total_Supply, Leased_Rooms, Occupancy,
+               Leased_Units, Avg_Rent, Total_Launched_Units, Total_Sold_Units, Available_Units, Quarterly_Sales,
+               Primary_Price, Remark) IS NOT NULL
+"""

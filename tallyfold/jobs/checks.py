@@ -151,3 +151,72 @@ def approx_distinct_projects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct projects per sector and period."""
     conformed = batch(spark, base_dir).conformed
     return audit.approx_distinct(conformed, ["Sector", "Date_Key"], natural_key_columns())
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what some of
+# the jobs above return; the tests compare each job with its statement.
+
+_RAW_DATA_COLUMNS = ("Sector, Date_Key, Form, Project_Name, Sub_Project_Name, Project_City_Name, Project_District_Name, "
+                     "Project_Status, Project_Phase, Sub_Project_Type, Grade, Developer, Constructor, Operator, "
+                     "Construction_Status, Launch_Year, Latitude, Longtitude, Brand, Branded_Flag, NLA, GFA, Leased_Area, "
+                     "Vacant_Area, Avg_Gross_Rent, New_Supply, Leased_Area_End_Of_Q, Total_Supply, Leased_Rooms, Occupancy, "
+                     "Leased_Units, Avg_Rent, Total_Launched_Units, Total_Sold_Units, Available_Units, Quarterly_Sales, "
+                     "Primary_Price, Remark")
+
+# Repeated raw sub-project names within a file, every occurrence but the last; blank rows ignored.
+FIND_DUPLICATES_SQL = """
+WITH r AS (SELECT _file, _row, Sub_Project_Name FROM sector_rows WHERE coalesce(""" + _RAW_DATA_COLUMNS + """) IS NOT NULL)
+SELECT _file, _row, Sub_Project_Name FROM (
+  SELECT *, count(*) OVER (PARTITION BY _file, Sub_Project_Name) AS n,
+            max(_row) OVER (PARTITION BY _file, Sub_Project_Name) AS last_row FROM r)
+WHERE n > 1 AND _row < last_row
+"""
+
+# The same within a file, raw period, city and district.
+FIND_SCOPED_DUPLICATES_SQL = """
+WITH r AS (SELECT _file, _row, Date_Key, Project_City_Name, Project_District_Name, Sub_Project_Name FROM sector_rows
+           WHERE coalesce(""" + _RAW_DATA_COLUMNS + """) IS NOT NULL)
+SELECT _file, _row, Date_Key, Project_City_Name, Project_District_Name, Sub_Project_Name FROM (
+  SELECT *, count(*) OVER w AS n, max(_row) OVER w AS last_row FROM r
+  WINDOW w AS (PARTITION BY _file, Date_Key, Project_City_Name, Project_District_Name, Sub_Project_Name))
+WHERE n > 1 AND _row < last_row
+"""
+
+# Every submission row stamped with its stem, the latest modification time of its file name and the run time.
+ADD_LINEAGE_SQL = """
+SELECT r._file, r._row, split_part(r._file, '.', 1) AS File_Name, m.File_Date,
+       TIMESTAMP '2023-10-02 09:00:00' AS Import_Date
+FROM sector_rows r
+LEFT JOIN (SELECT name, max(modified_at) AS File_Date FROM submission_files GROUP BY name) m ON r._file = m.name
+"""
+
+
+def _truncated(measure: str, sectors: str) -> str:
+    return (f"CASE WHEN Sector IN ({sectors}) THEN CAST(trunc(coalesce(sum(CAST({measure} AS DECIMAL(38,8))), 0)) AS BIGINT) "
+            f"END AS {measure}")
+
+
+# Control totals of the current stored version of every submitted file, valid periods only.
+STORED_TOTALS_SQL = """
+WITH cur AS (SELECT f.* FROM sector_facts f
+             JOIN (SELECT File_Name, max(Import_Date) AS newest FROM sector_facts GROUP BY File_Name) n
+               ON f.File_Name = n.File_Name AND f.Import_Date = n.newest),
+v AS (SELECT * FROM cur
+      WHERE File_Name IN (SELECT DISTINCT split_part(_file, '.', 1) FROM sector_rows)
+        AND try_strptime(CAST(Date_Key AS VARCHAR), '%Y%m%d') IS NOT NULL)
+SELECT File_Name, Sector, Project_City_Name, Date_Key, count(*) AS Num_Record,
+""" + ",\n".join([
+    _truncated("NLA", "'RETAIL', 'OFFICE'"),
+    _truncated("Leased_Area", "'RETAIL'"),
+    _truncated("New_Supply", "'RETAIL', 'OFFICE', 'HOTEL', 'SERVICED_APARTMENT'"),
+    _truncated("Leased_Area_End_Of_Q", "'OFFICE'"),
+    _truncated("Total_Supply", "'HOTEL', 'SERVICED_APARTMENT'"),
+    _truncated("Leased_Rooms", "'HOTEL'"),
+    _truncated("Leased_Units", "'SERVICED_APARTMENT'"),
+    _truncated("Total_Launched_Units", "'APARTMENT', 'VLTH'"),
+    _truncated("Total_Sold_Units", "'APARTMENT', 'VLTH'"),
+    _truncated("Available_Units", "'APARTMENT', 'VLTH'"),
+    _truncated("Quarterly_Sales", "'APARTMENT', 'VLTH'"),
+]) + """
+FROM v GROUP BY File_Name, Sector, Project_City_Name, Date_Key
+"""
