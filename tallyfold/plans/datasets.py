@@ -228,3 +228,24 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def parse_doubles_only(df: DataFrame, cols) -> DataFrame:
     return df.select(*[parse_double(F.col(c)).alias(c) for c in cols])
+
+
+def load_reference_table(rows: DataFrame, warehouse, table: str, batch_id: str, fold=(), clean: bool = True,
+                         key: tuple[str, ...] = (), replace: bool = True) -> DataFrame:
+    """Load a reference table (schools, communes and districts, maps, surveys): blank rows
+    dropped, headers normalised, cells cleaned and folded, optionally one row per ``key``; then
+    a full refresh (``replace``) or an append.  Returns the table as published."""
+    x = cleaning.normalize_headers(rows, keep=())
+    x = cleaning.drop_blank_rows(x, columns=x.columns)
+    if clean:
+        x = cleaning.clean_cells(x, columns=x.columns)
+    x = cleaning.fold_columns(x, fold)
+    if key:
+        others = [c for c in x.columns if c not in key]
+        x = x.groupBy(*key).agg(*[F.min(c).alias(c) for c in others]) if others else x.select(*key).distinct()
+
+    if replace:
+        warehouse.replace(table, x, batch_id)
+        return warehouse.read_current(table)
+    warehouse.append(table, x, batch_id)
+    return warehouse.read(table)
