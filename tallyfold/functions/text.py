@@ -120,6 +120,28 @@ def _fold_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+def _sql_text(value: str) -> str:
+    """A Spark SQL raw string literal (no escapes are processed inside it)."""
+    if "'" in value:
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "r'" + value + "'"
+
+
+def title_case_sql(ref: str) -> str:
+    """``title_case`` as Spark SQL text over the expression ``ref`` (one parse instead of many
+    JVM calls when a plan title-cases dozens of columns)."""
+    sharp = f"regexp_replace({ref}, {_sql_text(f'(?<![{_CASED}])' + chr(0xDF))}, 'ss')"
+    x = f"CASE WHEN instr({ref}, {_sql_text(chr(0xDF))}) > 0 THEN {sharp} ELSE {ref} END"
+    x = f"regexp_replace({x}, {_sql_text(f'(?<=[^{_CASED} ])(?=[{_CASED}])')}, {_sql_text(_TITLE_MARK + ' ')})"
+    return f"replace(initcap({x}), {_sql_text(_TITLE_MARK + ' ')}, '')"
+
+
+def ascii_fold_sql(ref: str) -> str:
+    """``ascii_fold`` as Spark SQL text over the expression ``ref``."""
+    src, dst = _fold_table()
+    return f"regexp_replace(translate({ref}, {_sql_text(src)}, {_sql_text(dst)}), {_sql_text(_DIACRITIC_CLASS)}, '')"
+
+
 def ascii_fold(c) -> Column:
     """Remove diacritics from Latin (and Vietnamese) text: composed letters map to their base
     letter, loose combining marks are dropped, ``đ`` -> ``d``.  Other scripts are kept."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import (ascii_fold, date_key, null_tokens, parse_double, parse_int32, squish,
                          strip_decimal_zero, title_case)
-from ..functions.text import NULL_TOKENS_ANY_CASE, NULL_TOKENS_EXACT
+from ..functions.text import NULL_TOKENS_ANY_CASE, NULL_TOKENS_EXACT, ascii_fold_sql, title_case_sql
 from ..plans.specs import DEFAULT_DEVELOPER, DEFAULT_GRADE, GRADED_SECTORS
 from ..sources.file_names import stem
 
@@ -100,31 +100,33 @@ def clean_cells(df: DataFrame, columns: Iterable[str] | None = None, zero_is_nul
     """
     cols = [c for c in (columns if columns is not None else data_columns(df)) if c in df.columns]
     comma_free, untitled = set(comma_free), set(untitled)
+    any_case = ", ".join(f"'{t}'" for t in NULL_TOKENS_ANY_CASE)
+    exact = ", ".join(f"'{t}'" for t in NULL_TOKENS_EXACT)
 
     def step(frame: DataFrame, fn) -> DataFrame:
-        return frame.select(*[fn(c).alias(c) if c in cols else F.col(c) for c in frame.columns])
+        # SQL text: one parse per column instead of a JVM call per function.
+        return frame.selectExpr(*[f"{fn(f'`{c}`', c)} AS `{c}`" if c in cols else f"`{c}`" for c in frame.columns])
 
-    def squished(c):
-        a = F.trim(F.regexp_replace(F.col(c), r"(?U)\s+", " "))
-        return strip_decimal_zero(F.nullif(a, F.lit("")))
+    def squished(ref, c):
+        a = f"trim(regexp_replace({ref}, r'(?U)\\s+', ' '))"
+        return f"regexp_replace(nullif({a}, ''), r'^(-?[0-9]+)\\.0\\z', '$1')"
 
-    def tokens(c):
-        b = F.col(c)
-        junk = F.lower(b).isin(*NULL_TOKENS_ANY_CASE) | b.isin(*NULL_TOKENS_EXACT)
+    def tokens(ref, c):
+        junk = f"lower({ref}) IN ({any_case}) OR {ref} IN ({exact})"
         if zero_is_null:
-            junk = junk | (b == F.lit("0"))
-        out = F.when(~junk, b)
-        return F.regexp_replace(out, ",", "") if c in comma_free else out
+            junk += f" OR {ref} = '0'"
+        out = f"CASE WHEN {junk} THEN NULL ELSE {ref} END"
+        return f"replace({out}, ',', '')" if c in comma_free else out
 
-    def titled(c):
-        return F.col(c) if c in untitled else title_case(F.col(c))
+    def titled(ref, c):
+        return ref if c in untitled else title_case_sql(ref)
 
     return step(step(step(df, squished), tokens), titled)
 
 
 def fold_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     cols = set(columns)
-    return df.select(*[ascii_fold(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
+    return df.selectExpr(*[f"{ascii_fold_sql(f'`{c}`')} AS `{c}`" if c in cols else f"`{c}`" for c in df.columns])
 
 
 def fill_from_column(df: DataFrame, target: str, source: str) -> DataFrame:

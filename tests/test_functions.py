@@ -99,3 +99,23 @@ def test_audit_number(spark):
 def test_exact_sums_do_not_depend_on_float_error(spark, values, expected):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     assert df.agg(fx.audit_total(F.col("v"))).collect()[0][0] == expected
+
+
+def test_clean_cells_equals_cell_by_cell_profile(spark, sf0001):
+    from tallyfold.operators.cleaning import clean_cell, clean_cells
+    from tallyfold.sources.tables import read_table
+    cols = ["Sector", "Date_Key", "Project_Name", "Project_City_Name", "Grade", "NLA", "Primary_Price", "Remark"]
+    rows = read_table(spark, sf0001, "sector_rows", columns=["_file", "_row", *cols])
+    for zero in (True, False):
+        fast = clean_cells(rows, zero_is_null=zero, comma_free=("NLA",))
+        slow = rows.select("_file", "_row", *[clean_cell(F.col(c), zero, c == "NLA").alias(c) for c in cols])
+        assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
+
+
+def test_fold_sql_equals_fold_column(spark, sf0001):
+    from tallyfold.operators.cleaning import fold_columns
+    from tallyfold.sources.tables import read_table
+    rows = read_table(spark, sf0001, "sector_rows", columns=["_file", "_row", "Project_District_Name"])
+    a = fold_columns(rows, ["Project_District_Name"])
+    b = rows.select("_file", "_row", fx.ascii_fold(F.col("Project_District_Name")).alias("Project_District_Name"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
