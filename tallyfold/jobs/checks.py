@@ -13,8 +13,11 @@ from ..sources.tables import read_table
 
 
 def batch(spark: SparkSession, base_dir: str, history: bool = False) -> MainSectorBatch:
+    """The submission batch of ``base_dir``.  Its cleaned, mapped rows are persisted (memory,
+    spilling to disk): most jobs read them twice, once for the gate and once for the output,
+    and cleaning is the costly part of every plan."""
     return MainSectorBatch(read_table(spark, base_dir, "sector_rows"), read_table(spark, base_dir, "dictionary_entries"),
-                           history=history)
+                           history=history, persist=True)
 
 
 def conform_main_sector_rows(spark: SparkSession, base_dir: str) -> DataFrame:

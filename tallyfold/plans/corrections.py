@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,7 +117,8 @@ class PatchBatch:
     def __init__(self, patches: DataFrame, entries: DataFrame, facts: DataFrame, dim: DataFrame):
         self.prepared = prepare_patches(patches, entries)
         self.current = latest_version(facts)
-        self.keyed = keyed_patches(self.prepared, dim)
+        # Patch rows are read by the orphan, repeat and miss checks and by the application.
+        self.keyed = keyed_patches(self.prepared, dim).persist(StorageLevel.MEMORY_AND_DISK)
 
     def orphans(self) -> DataFrame:
         return orphans(self.keyed, self.current).select("_file", "_row", "Project_Key", F.col("_period").alias("Date_Key"))
