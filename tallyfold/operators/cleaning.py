@@ -16,6 +16,7 @@ from ..functions import (ascii_fold, date_key, null_tokens, parse_double, parse_
                          strip_decimal_zero, title_case)
 from ..functions.text import NULL_TOKENS_ANY_CASE, NULL_TOKENS_EXACT, ascii_fold_sql, title_case_sql
 from ..plans.specs import DEFAULT_DEVELOPER, DEFAULT_GRADE, GRADED_SECTORS
+from ..session import broadcast_if_small
 from ..sources.file_names import stem
 
 TECHNICAL = ("_file", "_row")
@@ -168,7 +169,8 @@ def add_lineage(rows: DataFrame, manifest: DataFrame, run_ts: str, broadcast_man
     that exact name) and ``Import_Date`` (the run time)."""
     latest = manifest.groupBy(F.col("name").alias("_lineage_name")).agg(F.max("modified_at").alias("File_Date"))
     if broadcast_manifest:
-        latest = F.broadcast(latest)
+        # One row per file name: broadcast only after a count shows it is small.
+        latest = broadcast_if_small(latest)
     out = rows.join(latest, rows["_file"] == latest["_lineage_name"], "left").drop("_lineage_name")
     return (out.withColumn("File_Name", stem("_file"))
             .withColumn("Import_Date", F.lit(run_ts).cast("timestamp_ntz")))
