@@ -6,6 +6,7 @@ import math
 import os
 import re
 import unicodedata
+from collections import Counter
 
 import pyarrow.parquet as pq
 
@@ -106,8 +107,66 @@ def reference_rows(base_dir):
 
 
 def test_conformed_rows_equal_row_by_row_rules(spark, sf0001):
-    got = sorted(tuple(r) for r in checks.conform_main_sector_rows(spark, sf0001).collect())
-    want = sorted(reference_rows(sf0001))
-    assert len(got) == len(want)
-    diffs = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not diffs, diffs[:3]
+    got = Counter(tuple(r) for r in checks.conform_main_sector_rows(spark, sf0001).collect())
+    want = Counter(reference_rows(sf0001))
+    assert got == want, (list((got - want).items())[:2], list((want - got).items())[:2])
+
+
+AUDIT = {
+    "RETAIL": ("NLA", "Leased_Area", "New_Supply"),
+    "OFFICE": ("NLA", "Leased_Area_End_Of_Q", "New_Supply"),
+    "HOTEL": ("Total_Supply", "Leased_Rooms", "New_Supply"),
+    "SERVICED_APARTMENT": ("Total_Supply", "Leased_Units", "New_Supply"),
+    "APARTMENT": ("Total_Launched_Units", "Total_Sold_Units", "Available_Units", "Quarterly_Sales"),
+    "VLTH": ("Total_Launched_Units", "Total_Sold_Units", "Available_Units", "Quarterly_Sales"),
+}
+TOTAL_COLUMNS = ("NLA", "Leased_Area", "New_Supply", "Leased_Area_End_Of_Q", "Total_Supply", "Leased_Rooms",
+                 "Leased_Units", "Total_Launched_Units", "Total_Sold_Units", "Available_Units", "Quarterly_Sales")
+
+
+def test_source_totals_equal_exact_python_sums(spark, sf0001):
+    from decimal import Decimal
+    groups = {}
+    for r in reference_rows(sf0001):
+        k = (r[0].split(".")[0], r[2], r[6], r[3])
+        g = groups.setdefault(k, {"n": 0, **{m: Decimal(0) for m in TOTAL_COLUMNS}})
+        g["n"] += 1
+        for i, m in enumerate(MEASURES):
+            if m in TOTAL_COLUMNS and r[12 + i] is not None:
+                g[m] += Decimal(repr(r[12 + i]))
+    want = Counter(k + (g["n"],) + tuple(int(g[m]) if m in AUDIT.get(k[1], ()) else None for m in TOTAL_COLUMNS)
+                   for k, g in groups.items())
+    got = Counter(tuple(r) for r in checks.source_totals(spark, sf0001).collect())
+    assert got == want
+
+
+def test_gate_equals_python_checks(spark, sf0001):
+    rows = pq.read_table(os.path.join(sf0001, "sector_rows.parquet")).to_pylist()
+    entries = pq.read_table(os.path.join(sf0001, "dictionary_entries.parquet")).to_pylist()
+    known = {(e["domain"], key(e["raw_value"])) for e in entries if e["raw_value"] is not None}
+    dups, missing, files = {}, set(), set()
+    by_key = {}
+    for r in rows:
+        stem = r["_file"].split(".")[0]
+        files.add(stem)
+        data = {k: v for k, v in r.items() if k not in ("_file", "_row")}
+        if all(v is None for v in data.values()):
+            continue
+        by_key.setdefault((r["_file"], r["Sub_Project_Name"]), []).append(r["_row"])
+        if data["Project_Name"] is None:
+            data["Project_Name"] = data["Sub_Project_Name"]
+        for col, domain in (("Project_City_Name", "City"), ("Project_District_Name", "District"), ("Project_Status", "Status")):
+            v = clean(data[col])
+            v = fold(v) if col in FOLDED else v
+            if v is None or (domain, key(v)) not in known:
+                missing.add((stem, domain, key(v)))
+    for (f, _), rws in by_key.items():
+        stem = f.split(".")[0]
+        dups[stem] = dups.get(stem, 0) + len(rws) - 1
+    n_missing = {}
+    for stem, _, _ in missing:
+        n_missing[stem] = n_missing.get(stem, 0) + 1
+    want = Counter((s, dups.get(s, 0), n_missing.get(s, 0),
+                    "accepted" if dups.get(s, 0) == 0 and n_missing.get(s, 0) == 0 else "rejected") for s in files)
+    got = Counter(tuple(r) for r in checks.gate_files(spark, sf0001).collect())
+    assert got == want
