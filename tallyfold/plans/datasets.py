@@ -249,3 +249,16 @@ def load_reference_table(rows: DataFrame, warehouse, table: str, batch_id: str,
         return warehouse.read_current(table)
     warehouse.append(table, x, batch_id)
     return warehouse.read(table)
+
+
+def keyless_facts(spec: DatasetSpec, rows: DataFrame, entries: DataFrame, run_ts: str,
+                  untitled: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Accepted rows of a keyless dataset (macro indicators, infrastructure): cleaned, folded,
+    strictly mapped, a file rejected on any strict miss; typed and stamped.  Also the gate."""
+    b = DatasetBatch(spec, rows, entries)
+    gate = quality.gate(b.files(), {"n_missing": b.missing()})
+    x = b.accepted(gate)
+    x = x.select("*", _period().alias("_period")).drop("Date_Key").withColumnRenamed("_period", "Date_Key")
+    x = cleaning.parse_doubles(x, spec.double_columns)
+    x = x.withColumn("Import_Date", F.lit(run_ts).cast("timestamp_ntz"))
+    return x.select("Date_Key", *spec.text_columns, *spec.double_columns, "File_Name", "Import_Date"), gate

@@ -206,3 +206,22 @@ FDI = DatasetSpec(
     ),
     count_column="Project_Name",
 )
+
+
+MACRO = DatasetSpec(
+    name="macro",
+    text_columns=("City", "District", "Indicator", "Attribute_lv1", "Attribute_lv2", "Indicator_Unit", "Source"),
+    double_columns=("Value",),
+    folded=("City", "District", "Indicator"),
+    lookups=(Lookup("City", "City"),),
+    count_column="Indicator",
+)
+
+INFRASTRUCTURE = DatasetSpec(
+    name="infrastructure",
+    text_columns=("Infratructure_Project", "City", "District", "Region", "Infrastructure_Level_1",
+                  "Infrastructure_Level_2", "Source_Link"),
+    folded=("Infratructure_Project", "City", "District"),
+    lookups=(Lookup("City", "City"), Lookup("District", "District")),
+    count_column="Infratructure_Project",
+)
