@@ -39,15 +39,17 @@ def before_lookups(rows: DataFrame, history: bool = False) -> DataFrame:
     ``Launch_Year`` cells (``_raw_*``) for the checks that look at raw text.
     """
     data = sector_data_columns(rows)
-    kept = rows.select("_file", "_row", *data,
-                       F.col("Form").alias("_raw_Form"),
-                       F.col("Date_Key").alias("_raw_Date_Key"))
-    x = cleaning.drop_blank_rows(kept, columns=data)
+    # Blank rows are judged on every data cell; afterwards only the columns the conformed
+    # rows, the checks and the member report use are carried (and cleaned).
+    needed = [c for c in data if c in CONFORMED_COLUMNS or c in ("Launch_Year",)]
+    x = cleaning.drop_blank_rows(rows, columns=data)
+    x = x.select("_file", "_row", *needed, F.col("Form").alias("_raw_Form"), F.col("Date_Key").alias("_raw_Date_Key"))
     x = cleaning.fill_from_column(x, "Project_Name", "Sub_Project_Name")
+    data = needed
     # Title case cannot change how a measure parses (exponent letters are read in either
     # case and every other letter makes the cell unparsable), so measures skip that step.
     x = cleaning.clean_cells(x, columns=data, untitled=SECTOR_MEASURES)
-    x = cleaning.fold_columns(x, SECTOR_FOLDED)
+    x = cleaning.fold_columns(x, [c for c in SECTOR_FOLDED if c in x.columns])
     period = date_key(F.col("_raw_Date_Key")) if history else file_date_key(F.col("_file"))
     x = (x.withColumn("Sector", file_sector(F.col("_file")))
          .withColumn("Date_Key", period)
