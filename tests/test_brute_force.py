@@ -170,3 +170,50 @@ def test_gate_equals_python_checks(spark, sf0001):
                     "accepted" if dups.get(s, 0) == 0 and n_missing.get(s, 0) == 0 else "rejected") for s in files)
     got = Counter(tuple(r) for r in checks.gate_files(spark, sf0001).collect())
     assert got == want
+
+
+def _accepted_reference(base_dir, spark):
+    accepted = {r["File_Name"] for r in checks.gate_files(spark, base_dir).collect() if r["status"] == "accepted"}
+    return [r for r in reference_rows(base_dir) if r[0].split(".")[0] in accepted]
+
+
+def _natural_key(sector, sub, district, city, typ, grade):
+    tog = typ if sector.upper() in ("RETAIL", "VLTH") else grade
+    return tuple(key(v) for v in (sector, sub, district, city, tog))
+
+
+def test_keys_equal_python_lookup(spark, sf0001):
+    from tallyfold.jobs import keys as key_jobs
+    dim = pq.read_table(os.path.join(sf0001, "project_dim.parquet")).to_pylist()
+    best = {}
+    for m in dim:
+        k = _natural_key(m["Sector"], m["Sub_Project_Name"], m["Project_District_Name"], m["Project_City_Name"],
+                         m["Project_Type"], m["Project_Grade"])
+        best[k] = max(best.get(k, m["Project_Key"]), m["Project_Key"])
+    rows = _accepted_reference(sf0001, spark)
+    want = Counter((r[0], r[1], best.get(_natural_key(r[2], r[5], r[7], r[6], r[9], r[10]))) for r in rows)
+    got = Counter(tuple(r) for r in key_jobs.attach_keys(spark, sf0001).collect())
+    assert got == want
+    new = {_natural_key(r[2], r[5], r[7], r[6], r[9], r[10]) for r in rows} - set(best)
+    got_new = {tuple(r) for r in key_jobs.find_new_members(spark, sf0001).collect()}
+    assert got_new == new
+
+
+def test_new_members_are_numbered_in_first_row_order(spark, sf0001):
+    from tallyfold.jobs import keys as key_jobs
+    dim = pq.read_table(os.path.join(sf0001, "project_dim.parquet")).to_pylist()
+    known = {_natural_key(m["Sector"], m["Sub_Project_Name"], m["Project_District_Name"], m["Project_City_Name"],
+                          m["Project_Type"], m["Project_Grade"]) for m in dim}
+    first = {}
+    for r in _accepted_reference(sf0001, spark):
+        k = _natural_key(r[2], r[5], r[7], r[6], r[9], r[10])
+        if k not in known and (k not in first or (r[0], r[1]) < first[k][:2]):
+            first[k] = (r[0], r[1], r)
+    top = max(m["Project_Key"] for m in dim)
+    want = {}
+    for i, (f, rw, r) in enumerate(sorted(first.values(), key=lambda t: (t[0], t[1]))):
+        want[top + 1 + i] = (r[2], r[4], r[5], r[7], r[6], r[9], r[10], r[8])
+    got = {m["Project_Key"]: (m["Sector"], m["Project_Name"], m["Sub_Project_Name"], m["Project_District_Name"],
+                              m["Project_City_Name"], m["Project_Type"], m["Project_Grade"], m["Current_Status"])
+           for m in key_jobs.register_members(spark, sf0001).collect()}
+    assert got == want
