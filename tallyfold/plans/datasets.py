@@ -12,7 +12,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import date_key, match_key, parse_double, parse_iso_date
+from ..functions import date_key, match_key, parse_double, parse_int32, parse_iso_date
 from ..operators import audit, cleaning, dimensions, quality
 from ..operators.dictionaries import Dictionary
 from ..session import materialize
@@ -95,8 +95,11 @@ class DatasetBatch:
         return self.looked.join(ok, "File_Name", "left_semi")
 
     def counts(self, city_col: str) -> DataFrame:
-        """Control counts: non-null count column per file, city and period."""
-        x = self.prepared.withColumn("Date_Key", date_key(F.col("_raw_Date_Key")))
+        """Control counts: non-null count column per file, cleaned city and period (the cleaned
+        period cell as an integer), over the non-blank rows."""
+        x = cleaning.clean_cells(self.non_blank, columns=[city_col, "Date_Key", self.spec.count_column])
+        x = x.select(stem("_file").alias("File_Name"), city_col, parse_int32(F.col("Date_Key")).alias("Date_Key"),
+                     self.spec.count_column)
         return audit.count_totals(x, ["File_Name", city_col, "Date_Key"], self.spec.count_column)
 
 

@@ -217,3 +217,22 @@ def test_new_members_are_numbered_in_first_row_order(spark, sf0001):
                               m["Project_City_Name"], m["Project_Type"], m["Project_Grade"], m["Current_Status"])
            for m in key_jobs.register_members(spark, sf0001).collect()}
     assert got == want
+
+
+def test_park_counts_equal_python_counts(spark, sf0001):
+    from tallyfold.jobs import datasets as dataset_jobs
+    rows = pq.read_table(os.path.join(sf0001, "park_rows.parquet")).to_pylist()
+    want = Counter()
+    groups = {}
+    for r in rows:
+        data = {k: v for k, v in r.items() if k not in ("_file", "_row")}
+        if all(v is None for v in data.values()):
+            continue
+        dk = clean(r["Date_Key"])
+        t = None if dk is None else dk.strip().replace(",", "")
+        period = int(t[:-2] if t.endswith(".0") else t) if t is not None and re.fullmatch(r"[+-]?[0-9]+(\.0)?", t) else None
+        k = (r["_file"].split(".")[0], clean(r["City"]), period)
+        groups[k] = groups.get(k, 0) + (1 if clean(r["Sub_Project_Name"]) is not None else 0)
+    want = Counter(k + (n,) for k, n in groups.items())
+    got = Counter(tuple(r) for r in dataset_jobs.source_counts(spark, sf0001).collect())
+    assert got == want
