@@ -121,7 +121,7 @@ def load_mixed_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     t = lambda n: _t(spark, base_dir, n)
     files = t("submission_files")
     routed = manifests.route(files).withColumn("File_Name", stem("name"))
-    main = MainSectorBatch(t("sector_rows"), t("dictionary_entries"))
+    main = MainSectorBatch(t("sector_rows"), t("dictionary_entries"), persist=True)
     main_gate = main.gate()
     main_loaded = conform(main.accepted_looked()).withColumn("File_Name", stem("_file"))
     park = datasets.ParkLoad(t("park_rows"), files, t("dictionary_entries"), t("park_dim"), RUN_TS)
