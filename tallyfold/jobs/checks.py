@@ -12,12 +12,12 @@ from ..sources.file_names import file_date_key, file_place, file_sector, stem
 from ..sources.tables import read_table
 
 
-def batch(spark: SparkSession, base_dir: str, history: bool = False) -> MainSectorBatch:
-    """The submission batch of ``base_dir``.  Its cleaned, mapped rows are persisted (memory,
-    spilling to disk): most jobs read them twice, once for the gate and once for the output,
-    and cleaning is the costly part of every plan."""
+def batch(spark: SparkSession, base_dir: str, history: bool = False, reused: bool = False) -> MainSectorBatch:
+    """The submission batch of ``base_dir``.  With ``reused`` its cleaned, mapped rows are
+    persisted (memory, spilling to disk): jobs that read them twice, once for the gate and
+    once for their output, would otherwise clean every cell twice."""
     return MainSectorBatch(read_table(spark, base_dir, "sector_rows"), read_table(spark, base_dir, "dictionary_entries"),
-                           history=history, persist=True)
+                           history=history, persist=reused)
 
 
 def conform_main_sector_rows(spark: SparkSession, base_dir: str) -> DataFrame:
