@@ -26,13 +26,35 @@ def test_title_case_examples(spark):
     assert apply(spark, fx.title_case, values) == ["O'Neil 2Nd-Floor A/B", "Ssau", "Q7Zk", None, "", "ÁB"]
 
 
-latin = st.text(alphabet=st.characters(min_codepoint=0x20, max_codepoint=0x24F,
-                                       blacklist_categories=("Cs",)), max_size=30)
+# Latin letters up to Latin Extended-B, plus the Vietnamese letters of Latin Extended Additional.
+# U+019B is left out: its upper-case partner was added in Unicode 16, and Python and the JVM
+# here ship different Unicode versions, so their case tables disagree on it alone.
+latin = st.text(alphabet=st.one_of(
+    st.characters(min_codepoint=0x20, max_codepoint=0x24F, blacklist_categories=("Cs",), blacklist_characters="\u019b"),
+    st.characters(min_codepoint=0x1EA0, max_codepoint=0x1EF9)), max_size=30)
+
+
+def title_rule(text):
+    """The rule itself: cased means an upper, lower or title-case letter; a cased letter after a
+    non-cased character takes its full title form, other cased letters their lower form."""
+    out, previous_cased = [], False
+    for ch in text:
+        cased = unicodedata.category(ch) in ("Lu", "Ll", "Lt")
+        out.append((ch.lower() if previous_cased else ch.title()) if cased else ch)
+        previous_cased = cased
+    return "".join(out)
+
+
+@settings(max_examples=80, deadline=None)
+@given(st.lists(latin, min_size=1, max_size=20))
+def test_title_case_follows_the_rule_on_latin_text(spark, texts):
+    assert apply(spark, fx.title_case, texts) == [title_rule(t) for t in texts]
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.lists(latin, min_size=1, max_size=20))
-def test_title_case_equals_python_on_latin_text(spark, texts):
+@settings(max_examples=40, deadline=None)
+@given(st.lists(latin.filter(lambda t: "\u00aa" not in t and "\u00ba" not in t), min_size=1, max_size=20))
+def test_title_case_equals_python_title_without_ordinal_indicators(spark, texts):
+    # Python also counts the ordinal indicators U+00AA and U+00BA as cased; the rule does not.
     assert apply(spark, fx.title_case, texts) == [t.title() for t in texts]
 
 
