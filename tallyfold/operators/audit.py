@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import audit_total, int_key_date, match_key, quarter_label
+from ..functions import audit_total, int_key_date, quarter_label
 from ..plans.specs import AUDIT_COLUMNS, AUDIT_MEASURES, SOLD_MEASURE, SUPPLY_MEASURE
 
 TOTAL_KEYS = ("File_Name", "Sector", "Project_City_Name", "Date_Key")
@@ -236,7 +236,3 @@ def audit_log_from_facts(facts: DataFrame) -> DataFrame:
     """Control totals of every stored version, stamped with its import time."""
     keys = [*TOTAL_KEYS, "Import_Date"]
     return control_totals(facts, keys)
-
-
-def with_match_key(df: DataFrame, col: str, out: str) -> DataFrame:
-    return df.withColumn(out, match_key(F.col(col)))

@@ -12,8 +12,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import (ascii_fold, date_key, null_tokens, parse_double, parse_int32, squish,
-                         strip_decimal_zero, title_case)
+from ..functions import date_key, null_tokens, parse_double, parse_int32, squish, strip_decimal_zero, title_case
 from ..functions.text import NULL_TOKENS_ANY_CASE, NULL_TOKENS_EXACT, ascii_fold_sql, title_case_sql
 from ..plans.specs import DEFAULT_DEVELOPER, DEFAULT_GRADE, GRADED_SECTORS
 from ..session import broadcast_if_small

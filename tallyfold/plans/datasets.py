@@ -12,10 +12,9 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import date_key, match_key, parse_double, parse_int32, parse_iso_date
+from ..functions import date_key, match_key, parse_int32, parse_iso_date
 from ..operators import audit, cleaning, dimensions, quality
 from ..operators.dictionaries import Dictionary
-from ..session import materialize
 from ..sources.file_names import file_date_key, stem
 from .specs import FDI, PARK, PRODUCT_MIX, TENANT, DatasetSpec, Lookup
 
@@ -225,14 +224,6 @@ def translate_fdi(rows: DataFrame, entries: DataFrame) -> DataFrame:
                     (F.col("Industry_Lv1").isNotNull() & ~F.col("_ind_ok")).alias("industry_missing"))
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    return materialize(df)
-
-
-def parse_doubles_only(df: DataFrame, cols) -> DataFrame:
-    return df.select(*[parse_double(F.col(c)).alias(c) for c in cols])
-
-
 def load_reference_table(rows: DataFrame, warehouse, table: str, batch_id: str, fold=(), clean: bool = True,
                          key: tuple[str, ...] = (), replace: bool = True) -> DataFrame:
     """Load a reference table (schools, communes and districts, maps, surveys): blank rows

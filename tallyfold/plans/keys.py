@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import match_key, parse_int32, title_case
+from ..functions import parse_int32, title_case
 from ..operators import dimensions
 from .main_sector import NK, natural_key_columns
 
@@ -79,10 +79,6 @@ def latest_key_per_member(dim: DataFrame, city_pattern: str, sector_pattern: str
             .groupBy(*cols).agg(F.max("Project_Key").alias("Project_Key")))
 
 
-def match_parts(*cols: str):
-    return [match_key(F.col(c)) for c in cols]
-
-
 def remap_keys(rows: DataFrame, dim: DataFrame, prefix: str = "New_") -> DataFrame:
     """Resolve each row's natural key and its ``New_*`` twin (a missing twin part falls back to
     the old part) to ``Project_Key`` and ``New_Project_Key``; ``resolved`` tells whether both
@@ -102,4 +98,3 @@ def remap_keys(rows: DataFrame, dim: DataFrame, prefix: str = "New_") -> DataFra
     out = new.withColumnRenamed("Project_Key", "New_Project_Key").withColumnRenamed("_old_key", "Project_Key")
     out = out.drop(*[f"_twin_{p}" for p in parts])
     return out.withColumn("resolved", F.col("Project_Key").isNotNull() & F.col("New_Project_Key").isNotNull())
-
