@@ -173,5 +173,6 @@ def _confirmed_links(documents: DataFrame, distinct: DataFrame, clusters: DataFr
         return pa.table({"node": nodes, "linked": nodes[linked_sets(sets, percent)]})
 
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    return (placed.join(texts, ["doc_id", "text_hash"]).groupBy("large", "task", "low", "high")
+    # The members grow with the documents, so the join is a shuffle at every size.
+    return (placed.hint("merge").join(texts, ["doc_id", "text_hash"]).groupBy("large", "task", "low", "high")
             .applyInArrow(compare, "node long, linked long"))
