@@ -19,8 +19,9 @@ from tallyfold.llm.text import same_row
 
 
 def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents that are not among ``rejected`` (``doc_id, text_hash``)."""
+    """Documents that are not among ``rejected`` (``doc_id, text_hash``), which may be as many as the documents."""
     keyed = documents.withColumn("text_hash", F.xxhash64("text"))
+    rejected = rejected.hint("merge")
     return keyed.join(rejected, same_row(keyed, rejected), "left_anti").select(*documents.columns)
 
 
