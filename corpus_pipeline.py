@@ -31,9 +31,9 @@ def keep_good_quality(spark: SparkSession, documents: DataFrame, base_dir: str)
 
 
 def drop_shared_lines(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """Drop lines that an earlier document has."""
+    """Drop lines that an earlier document has, and documents of which nothing else is left."""
     kept = drop_repeated_lines(documents).withColumn("n_chars", F.length("text").cast("long"))
-    return kept.select(*documents.columns)
+    return kept.filter("n_dropped = 0 OR text != ''").select(*documents.columns)
 
 
 def keep_one_of_alike(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
