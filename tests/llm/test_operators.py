@@ -158,7 +158,7 @@ def test_toxic_documents_and_their_words(spark, odd):
     """Made-up texts: the invented word stem marks toxic ones."""
     rng = np.random.default_rng(6)
     toxic = np.arange(120) % 3 == 0
-    texts = [made_up_text(rng) + (" zorgling" * t + " zorgs" * (t and i % 2)) + " end" for i, t in enumerate(toxic)]
+    texts = [made_up_text(rng) + (" zorgling" * int(t) + " zorgs" * int(t and i % 2)) + " end" for i, t in enumerate(toxic)]
     model = train([t.encode() for t in texts], toxic)
     got = {r.doc_id: r for r in score_toxicity(documents(spark, ["\u00e9 zorglet, you", made_up_text(rng), None]), model).collect()}
     assert got[0].score >= 0.7 and [(s.start, s.end) for s in got[0].spans] == [(2, 10)]
