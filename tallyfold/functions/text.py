@@ -84,34 +84,13 @@ def title_case(c) -> Column:
 
     ``initcap`` lower-cases the text and title-cases each letter that follows a space, so a
     marker and a space are first put before every cased letter that follows any other
-    non-cased character, and removed afterwards.  A letter whose title form is several
-    characters (``ß`` -> ``Ss``) is first replaced at the start of a run by the lower case of
-    that form.  Only regular expressions and ``initcap``: the whole
-    expression stays inside generated code.
+    non-cased character, and removed afterwards.
     """
     c = _lit(c)
-    expanding = _expanding_titles()
-    expanded = c
-    for ch, repl in expanding.items():
-        expanded = F.regexp_replace(expanded, f"(?<![{_CASED}]){ch}", repl)
-    x = F.when(c.rlike("[" + "".join(expanding) + "]"), expanded).otherwise(c)
-    x = F.regexp_replace(x, f"(?<=[^{_CASED} ])(?=[{_CASED}])", _TITLE_MARK + " ")
+    x = F.regexp_replace(c, f"(?<=[^{_CASED} ])(?=[{_CASED}])", _TITLE_MARK + " ")
     return F.replace(F.initcap(x), F.lit(_TITLE_MARK + " "), F.lit(""))
 
 
-@lru_cache(maxsize=1)
-def _expanding_titles() -> dict[str, str]:
-    """Letters whose full title-case mapping is several characters (``ß`` -> ``Ss``), mapped to
-    the lower case of that mapping, whose first letter ``initcap`` then title-cases.  Built
-    from the Unicode data Python ships, for the Latin blocks."""
-    out = {}
-    for cp in list(range(0xC0, 0x250)) + list(range(0x1E00, 0x1F00)):
-        ch = chr(cp)
-        if unicodedata.category(ch) in ("Lu", "Ll", "Lt") and len(ch.title()) > 1:
-            out[ch] = ch.title().lower()
-    return out
-
-
 @lru_cache(maxsize=1)
 def _fold_table() -> tuple[str, str]:
     """Single characters that decompose canonically into one base character plus combining
@@ -147,12 +126,7 @@ def _sql_text(value: str) -> str:
 def title_case_sql(ref: str) -> str:
     """``title_case`` as Spark SQL text over the expression ``ref`` (one parse instead of many
     JVM calls when a plan title-cases dozens of columns)."""
-    expanding = _expanding_titles()
-    expanded = ref
-    for ch, repl in expanding.items():
-        expanded = f"regexp_replace({expanded}, {_sql_text(f'(?<![{_CASED}])' + ch)}, {_sql_text(repl)})"
-    x = f"CASE WHEN {ref} RLIKE {_sql_text('[' + ''.join(expanding) + ']')} THEN {expanded} ELSE {ref} END"
-    x = f"regexp_replace({x}, {_sql_text(f'(?<=[^{_CASED} ])(?=[{_CASED}])')}, {_sql_text(_TITLE_MARK + ' ')})"
+    x = f"regexp_replace({ref}, {_sql_text(f'(?<=[^{_CASED} ])(?=[{_CASED}])')}, {_sql_text(_TITLE_MARK + ' ')})"
     return f"replace(initcap({x}), {_sql_text(_TITLE_MARK + ' ')}, '')"
 
 

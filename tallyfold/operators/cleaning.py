@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ..functions import date_key, null_tokens, parse_double, parse_int32, squish, strip_decimal_zero, title_case
 from ..functions.text import NULL_TOKENS_ANY_CASE, NULL_TOKENS_EXACT, ascii_fold_sql, title_case_sql
 from ..plans.specs import DEFAULT_DEVELOPER, DEFAULT_GRADE, GRADED_SECTORS
-from ..session import broadcast_if_small
 from ..sources.file_names import stem
 
 TECHNICAL = ("_file", "_row")
@@ -109,14 +108,15 @@ def clean_cells(df: DataFrame, columns: Iterable[str] | None = None, zero_is_nul
 
     def squished(ref, c):
         a = f"trim(regexp_replace({ref}, r'(?U)\\s+', ' '))"
+        if c in comma_free:
+            a = f"replace({a}, ',', '')"
         return f"regexp_replace(nullif({a}, ''), r'^(-?[0-9]+)\\.0\\z', '$1')"
 
     def tokens(ref, c):
         junk = f"lower({ref}) IN ({any_case}) OR {ref} IN ({exact})"
         if zero_is_null:
             junk += f" OR {ref} = '0'"
-        out = f"CASE WHEN {junk} THEN NULL ELSE {ref} END"
-        return f"replace({out}, ',', '')" if c in comma_free else out
+        return f"CASE WHEN {junk} THEN NULL ELSE {ref} END"
 
     def titled(ref, c):
         return ref if c in untitled else title_case_sql(ref)
@@ -163,13 +163,10 @@ def enforce_date_key(rows: DataFrame, file_date_key: Column) -> DataFrame:
     return per_file.select("_file", "date_key", n_values.alias("n_values"), status.alias("status"))
 
 
-def add_lineage(rows: DataFrame, manifest: DataFrame, run_ts: str, broadcast_manifest: bool = True) -> DataFrame:
+def add_lineage(rows: DataFrame, manifest: DataFrame, run_ts: str) -> DataFrame:
     """Stamp rows with ``File_Name`` (stem), ``File_Date`` (latest modification of the file of
     that exact name) and ``Import_Date`` (the run time)."""
     latest = manifest.groupBy(F.col("name").alias("_lineage_name")).agg(F.max("modified_at").alias("File_Date"))
-    if broadcast_manifest:
-        # One row per file name: broadcast only after a count shows it is small.
-        latest = broadcast_if_small(latest)
     out = rows.join(latest, rows["_file"] == latest["_lineage_name"], "left").drop("_lineage_name")
     return (out.withColumn("File_Name", stem("_file"))
             .withColumn("Import_Date", F.lit(run_ts).cast("timestamp_ntz")))

@@ -3,8 +3,7 @@
 The dictionary table is long: ``(entry_id, domain, sector, raw_value, cleaned_value, ...)``,
 where ``entry_id`` is also the entry order.  A lookup first reduces the entries of one domain
 to one cleaned value per match key (first or last entry wins, so rows never multiply), then
-joins.  The reduced dictionary is broadcast only after its row count has been checked against
-``max_broadcast_rows``; beyond that the join is left to a shuffle.
+joins.  Spark broadcasts the reduced dictionary if it is small in bytes and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -16,25 +15,12 @@ from pyspark.sql import functions as F
 
 from ..functions import ascii_fold, match_key, title_case
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
 
 class Dictionary:
-    """The dictionary entries of one run, with a checked size for broadcasting."""
+    """The dictionary entries of one run."""
 
-    def __init__(self, entries: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS):
+    def __init__(self, entries: DataFrame):
         self.entries = entries.select("entry_id", "domain", "sector", "raw_value", "cleaned_value")
-        self.max_broadcast_rows = max_broadcast_rows
-        self._small: bool | None = None
-
-    def is_small(self) -> bool:
-        if self._small is None:
-            # Counting the (filtered) dictionary is a cheap job; its result bounds every reduced lookup.
-            self._small = self.entries.limit(self.max_broadcast_rows + 1).count() <= self.max_broadcast_rows
-        return self._small
-
-    def _hint(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.is_small() else df
 
     def reduced(self, domain: str, scope: str | None = None, last_wins: bool = False, fold_raw: bool = False,
                 scoped_by_row: bool = False) -> DataFrame:
@@ -69,7 +55,7 @@ class Dictionary:
             cond = (F.col("_lk") == F.col("_k")) & (F.col("_ls") == F.col("_scope"))
         else:
             cond = F.col("_lk") == F.col("_k")
-        joined = tagged.join(self._hint(table), cond, "left")
+        joined = tagged.join(table, cond, "left")
         if matched_flag:
             joined = joined.withColumn(matched_flag, F.col("_k").isNotNull())
         if key_col:

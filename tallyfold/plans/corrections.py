@@ -78,12 +78,16 @@ def patch_file_status(keyed: DataFrame, current: DataFrame) -> DataFrame:
 
 def apply_patches(current: DataFrame, accepted: DataFrame, run_ts: str) -> DataFrame:
     """Every current row of each stored file an accepted patch touches; a non-null patch value
-    (zero included) wins over the stored one; all rows get ``Import_Date`` = ``run_ts``."""
+    (zero included) wins over the stored one, and for each measure the last patch that names a
+    value; all rows get ``Import_Date`` = ``run_ts``."""
+    def last_value(measure: str):
+        value = parse_double(F.col(measure))
+        return F.max_by(value, F.when(value.isNotNull(), F.struct("_file", "_row"))).alias(measure)
+
     latest_patch = (accepted.groupBy("Sector", "Project_Key", "_period")
-                    .agg(F.max_by(F.struct(*[parse_double(F.col(m)).alias(m) for m in PATCHABLE_MEASURES]),
-                                  F.struct("_file", "_row")).alias("_p")))
+                    .agg(*map(last_value, PATCHABLE_MEASURES)))
     p = latest_patch.select(F.col("Sector").alias("_ps"), F.col("Project_Key").alias("_pk"),
-                            F.col("_period").alias("_pd"), *[F.col(f"_p.{m}").alias(f"_p_{m}") for m in PATCHABLE_MEASURES])
+                            F.col("_period").alias("_pd"), *[F.col(m).alias(f"_p_{m}") for m in PATCHABLE_MEASURES])
     hit = (F.col("Sector") == F.col("_ps")) & (F.col("Project_Key") == F.col("_pk")) & (F.col("Date_Key") == F.col("_pd"))
     touched = current.join(p, hit, "left_semi").select("File_Name").distinct()
     rows = current.join(touched, "File_Name", "left_semi").join(p, hit, "left")

@@ -48,11 +48,13 @@ def register_members(rows: DataFrame, dim: DataFrame, extra_attributes=()) -> Da
     firsts = first_rows_of_new_members(rows, dim, MEMBER_SOURCE + tuple(extra_attributes))
     floor = dim.agg(F.coalesce(F.max("Project_Key"), F.lit(0)).alias("m")).collect()[0]["m"]
     keyed = dimensions.assign_surrogate_keys(firsts, ["_file", "_row"], int(floor))
+    titled = {"Project_Name": "Project_Name", "Sub_Project_Name": "Sub_Project_Name",
+              "Project_District_Name": "Project_District_Name", "Project_City_Name": "Project_City_Name",
+              "Project_Type": "Sub_Project_Type", "Project_Grade": "Grade", "Current_Status": "Project_Status",
+              "Developer": "Developer"}
     return keyed.select(
-        "Project_Key", F.upper(F.col("Sector")).alias("Sector"), "Project_Name", "Sub_Project_Name",
-        "Project_District_Name", "Project_City_Name", F.col("Sub_Project_Type").alias("Project_Type"),
-        F.col("Grade").alias("Project_Grade"), F.col("Project_Status").alias("Current_Status"),
-        title_case(F.col("Developer")).alias("Developer"), *extra_attributes, "_file", "_row")
+        "Project_Key", F.upper(F.col("Sector")).alias("Sector"),
+        *[title_case(F.col(source)).alias(name) for name, source in titled.items()], *extra_attributes, "_file", "_row")
 
 
 def attach_keys(rows: DataFrame, dim: DataFrame) -> DataFrame:

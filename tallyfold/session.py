@@ -85,11 +85,3 @@ def ship_package(spark: SparkSession) -> None:
                                   base_dir=os.path.basename(pkg_dir))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """``broadcast(df)`` when a count shows at most ``max_rows`` rows, else ``df`` unchanged (the
-    join then shuffles).  The count reads only what the plan of ``df`` needs."""
-    from pyspark.sql import functions as F
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df

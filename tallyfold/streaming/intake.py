@@ -54,7 +54,7 @@ def _file_stream(spark: SparkSession, folder: str, pattern: str, files_per_trigg
 
 
 def run_submission_totals(spark: SparkSession, folder: str, pattern: str, entries: DataFrame, checkpoint: str,
-                          output: str, files_per_trigger: int = 1) -> DataFrame:
+                          output: str, files_per_trigger: int = 1_000) -> DataFrame:
     """Process every submission file in ``folder`` matching ``pattern`` (then stop) and return
     the current totals.  Rerunning with the same ``checkpoint`` continues where the last run
     ended: files already read are not read again, and new files update their groups."""
@@ -71,7 +71,7 @@ ITEM_COLUMNS = ("page_id", "position", "topic", "title", "link", "summary", "tim
 
 
 def run_news_items(spark: SparkSession, folder: str, pattern: str, checkpoint: str, output: str,
-                   files_per_trigger: int = 1) -> DataFrame:
+                   files_per_trigger: int = 1_000) -> DataFrame:
     """Extract the items of every page file in ``folder`` matching ``pattern`` and keep the first
     item per link (by page fetch time, page and position)."""
     pages = _file_stream(spark, folder, pattern, files_per_trigger).select("page_id", "url", "fetched_at", "html")

@@ -212,7 +212,7 @@ def test_new_members_are_numbered_in_first_row_order(spark, sf0001):
     top = max(m["Project_Key"] for m in dim)
     want = {}
     for i, (f, rw, r) in enumerate(sorted(first.values(), key=lambda t: (t[0], t[1]))):
-        want[top + 1 + i] = (r[2], r[4], r[5], r[7], r[6], r[9], r[10], r[8])
+        want[top + 1 + i] = (r[2], *(v and v.title() for v in (r[4], r[5], r[7], r[6], r[9], r[10], r[8])))
     got = {m["Project_Key"]: (m["Sector"], m["Project_Name"], m["Sub_Project_Name"], m["Project_District_Name"],
                               m["Project_City_Name"], m["Project_Type"], m["Project_Grade"], m["Current_Status"])
            for m in key_jobs.register_members(spark, sf0001).collect()}

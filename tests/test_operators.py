@@ -138,3 +138,29 @@ def test_listing_parser_handles_unclosed_items_and_scripts():
     assert [i["link"] for i in items] == ["https://site.example/a-1.htm", "https://other.example/b"]
     assert items[0]["title"] == "First  title" and items[0]["summary"] == "One"
     assert items[1]["time_text"] is None
+
+
+def test_each_measure_takes_its_last_patch_value(spark):
+    """Two patches of one project and period: each measure takes the last value that a patch names."""
+    from tallyfold.plans.corrections import apply_patches
+    from tallyfold.plans.specs import PATCHABLE_MEASURES
+    from tallyfold.plans import corrections
+    text = ", ".join(f"{m} string" for m in PATCHABLE_MEASURES)
+    values = lambda **given: tuple(given.get(m) for m in PATCHABLE_MEASURES)
+    patches = spark.createDataFrame([("OFFICE", 1, 20230331, "a", 1, *values(NLA="5", New_Supply="9")),
+                                     ("OFFICE", 1, 20230331, "b", 1, *values(New_Supply="0"))],
+                                    f"Sector string, Project_Key long, _period int, _file string, _row long, {text}")
+    stored = {"Sector": "OFFICE", "Project_Key": 1, "Date_Key": 20230331, "File_Name": "f", "NLA": 1.0, "New_Supply": 2.0, "GFA": 3.0}
+    keys = {"Project_Key": "long", "Date_Key": "int"}
+    schema = ", ".join(f"{c} {keys.get(c) or ('double' if isinstance(stored.get(c), float) else 'string')}" for c in corrections.FACT_COLUMNS)
+    current = spark.createDataFrame([tuple(stored.get(c) for c in corrections.FACT_COLUMNS)], schema)
+    row = apply_patches(current, patches, "2023-07-01 00:00:00").first()
+    assert (row.NLA, row.New_Supply, row.GFA) == (5.0, 0.0, 3.0)
+
+
+def test_a_malformed_link_costs_no_other_item(spark):
+    from tallyfold.sources.html_listing import extract_listing
+    html = ("<ul><li class='news-item'><a href='http://[x/y'>Bad</a></li>"
+            "<li class='news-item'><a href='/b'>Good</a></li></ul>")
+    pages = spark.createDataFrame([(1, "https://site.example/news", html)], "page_id long, url string, html string")
+    assert rows_of(extract_listing(pages), "title", "link") == [("Bad", None), ("Good", "https://site.example/b")]
