@@ -47,10 +47,13 @@ def finish_totals(snapshot: DataFrame) -> DataFrame:
 
 
 def _file_stream(spark: SparkSession, folder: str, pattern: str, files_per_trigger: int) -> DataFrame:
-    """Parquet files of ``folder`` matching ``pattern``, as a stream of new files."""
+    """Parquet files of ``folder`` matching ``pattern``, as a stream of new files; a table that is a single
+    file may stand in its place."""
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    # A stream takes a path without wildcards for a folder, so the last part is written as one.
+    parent, name = folder.rstrip("/").rsplit("/", 1)
     return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
+            .option("maxFilesPerTrigger", files_per_trigger).parquet(f"{parent}/{{{name}}}"))
 
 
 def run_submission_totals(spark: SparkSession, folder: str, pattern: str, entries: DataFrame, checkpoint: str,

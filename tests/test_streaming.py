@@ -41,7 +41,7 @@ def test_news_stream_equals_batch_dedupe(spark, sf001):
     from tallyfold.jobs import news
     from tallyfold.operators import news as news_ops
     work = tempfile.mkdtemp(prefix="tallyfold-news-test-")
-    items = intake.run_news_items(spark, sf001, "news_pages.parquet", os.path.join(work, "ck"), os.path.join(work, "out"))
+    items = intake.run_news_items(spark, os.path.join(sf001, "news_pages.parquet"), "*.parquet", os.path.join(work, "ck"), os.path.join(work, "out"))
     timed = news._items_with_time(spark, sf001)
     want = news_ops.dedupe_ordered(news_ops.drop_ad_links(timed)).select(*news.ITEM_COLUMNS)
     assert Counter(tuple(r) for r in items.collect()) == Counter(tuple(r) for r in want.collect())
