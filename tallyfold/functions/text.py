@@ -93,8 +93,8 @@ def title_case(c) -> Column:
 
 @lru_cache(maxsize=1)
 def _fold_table() -> tuple[str, str]:
-    """Single characters that decompose canonically into one base character plus combining
-    diacritics, mapped to that base; plus ``đ``/``Đ`` -> ``d``/``D``.  Generated from Unicode data."""
+    """Single characters that decompose canonically into one Latin letter plus combining
+    diacritics, mapped to that letter; plus ``đ``/``Đ`` -> ``d``/``D``.  Generated from Unicode data."""
     src, dst = [], []
 
     def is_diacritic(ch: str) -> bool:
@@ -107,7 +107,7 @@ def _fold_table() -> tuple[str, str]:
         if len(nfd) < 2:
             continue
         base, marks = nfd[0], nfd[1:]
-        if all(is_diacritic(m) for m in marks) and not is_diacritic(base):
+        if all(is_diacritic(m) for m in marks) and unicodedata.name(base, "").startswith("LATIN"):
             src.append(ch)
             dst.append(base)
     # Vietnamese d with stroke has no decomposition but is folded to d.

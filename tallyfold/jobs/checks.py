@@ -9,15 +9,17 @@ from ..operators import audit, cleaning, quality
 from ..operators.versions import latest_version, valid_periods
 from ..plans.main_sector import STRICT_CHECKS, MainSectorBatch, natural_key_columns
 from ..sources.file_names import file_date_key, file_place, file_sector, stem
+from ..sources.sinks import Warehouse
 from ..sources.tables import read_table
+from .common import RUN_TS, new_run
 
 
 def batch(spark: SparkSession, base_dir: str, history: bool = False, reused: bool = False) -> MainSectorBatch:
-    """The submission batch of ``base_dir``.  With ``reused`` its cleaned, mapped rows are
-    persisted (memory, spilling to disk): jobs that read them twice, once for the gate and
-    once for their output, would otherwise clean every cell twice."""
+    """The submission batch of ``base_dir``.  With ``reused`` its cleaned, mapped rows are stored
+    once: jobs that read them twice, once for the gate and once for their output, would
+    otherwise clean every cell twice."""
     return MainSectorBatch(read_table(spark, base_dir, "sector_rows"), read_table(spark, base_dir, "dictionary_entries"),
-                           history=history, persist=reused)
+                           history=history, reused=reused)
 
 
 def conform_main_sector_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,10 +74,11 @@ def missing_dictionary_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return batch(spark, base_dir).missing()
 
 
-def propose_dictionary_entries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Identity mappings proposed for the missing values, for review."""
+def propose_dictionary_entries(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Identity mappings proposed for the missing values, appended to the review table."""
     missing = batch(spark, base_dir).missing()
-    return quality.propose_entries(missing, file_sector(F.col("File_Name")), file_date_key(F.col("File_Name")))
+    proposed = quality.propose_entries(missing, file_sector(F.col("File_Name")), file_date_key(F.col("File_Name")))
+    return new_run(spark, "proposals", warehouse).publish("proposed_dictionary_entries", proposed)
 
 
 def gate_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,7 +94,6 @@ def enforce_date_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def add_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every submission row stamped with its file stem, file time and load time."""
-    from .common import RUN_TS
     rows = read_table(spark, base_dir, "sector_rows", columns=["_file", "_row"])
     manifest = read_table(spark, base_dir, "submission_files", columns=["name", "modified_at"])
     return cleaning.add_lineage(rows, manifest, RUN_TS).select("_file", "_row", "File_Name", "File_Date", "Import_Date")
@@ -125,12 +127,15 @@ def reconcile_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.reconcile_cells(src, stored_totals(spark, base_dir))
 
 
-def reconcile_loads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-file statement of whether stored totals agree with the file's own."""
+def reconcile_loads(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Per-file statement of whether stored totals agree with the file's own.  The differing
+    totals go to table ``load_differences``, the files' totals to the audit log."""
+    run = new_run(spark, "reconciliation", warehouse)
     stored_files = _stored_files(spark, base_dir)
-    src = source_totals(spark, base_dir).join(stored_files, "File_Name", "left_semi")
+    src = run.publish("source_totals", source_totals(spark, base_dir).join(stored_files, "File_Name", "left_semi"))
+    run.log(src, "submissions")
     sto = stored_totals(spark, base_dir)
-    diffs = audit.reconcile_cells(src, sto)
+    diffs = run.publish("load_differences", audit.reconcile_cells(src, sto))
     submitted = (read_table(spark, base_dir, "sector_rows", columns=["_file"])
                  .select(stem("_file").alias("File_Name")).distinct())
     with_version = submitted.join(stored_files, "File_Name", "left_semi")

@@ -3,6 +3,7 @@ routing, reports, dictionary upkeep and audit logging."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,16 @@ from ..functions import ascii_fold
 from ..operators import cleaning
 from ..operators.dictionaries import Dictionary, apply_dictionary_overrides as overrides, empty_override_sheet
 from ..plans import datasets
+from ..plans.corrections import PatchBatch
+from ..plans.loading import MainSectorLoad
 from ..plans.specs import PARK
 from ..session import run_folder
 from ..sources import manifest as manifests
 from ..sources.file_names import stem
 from ..sources.sinks import Warehouse, export_csv, read_csv_report, stamp
 from ..sources.tables import read_table
-from .common import RUN_TS
+from .checks import batch, source_totals
+from .common import RUN_TS, new_run
 
 
 def _t(spark, base_dir, name):
@@ -32,28 +36,28 @@ def source_counts(spark: SparkSession, base_dir: str) -> DataFrame:
                                    F.col("Num_Record").cast("long"))
 
 
-def load_industrial_park(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_industrial_park(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Accepted park rows keyed to the park dimension (new parks registered)."""
-    t = lambda n: _t(spark, base_dir, n)
-    return datasets.ParkLoad(t("park_rows"), t("submission_files"), t("dictionary_entries"), t("park_dim"), RUN_TS).facts()
+    tables = [_t(spark, base_dir, n) for n in ("park_rows", "submission_files", "dictionary_entries", "park_dim")]
+    return datasets.load_parks(new_run(spark, "load-parks", warehouse), *tables)
 
 
-def load_tenants(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_tenants(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Accepted tenant rows, keyless."""
-    t = lambda n: _t(spark, base_dir, n)
-    return datasets.tenant_facts(t("tenant_rows"), t("submission_files"), t("dictionary_entries"), RUN_TS)[0]
+    tables = [_t(spark, base_dir, n) for n in ("tenant_rows", "submission_files", "dictionary_entries")]
+    return datasets.load_tenants(new_run(spark, "load-tenants", warehouse), *tables)
 
 
-def load_product_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_product_mix(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Accepted unit-type rows of existing projects."""
-    t = lambda n: _t(spark, base_dir, n)
-    return datasets.mix_facts(t("mix_rows"), t("dictionary_entries"), t("project_dim"), RUN_TS)[0]
+    tables = [_t(spark, base_dir, n) for n in ("mix_rows", "dictionary_entries", "project_dim")]
+    return datasets.load_product_mix(new_run(spark, "load-product-mix", warehouse), *tables)
 
 
-def load_fdi(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_fdi(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Accepted foreign-investment rows with translated names."""
-    t = lambda n: _t(spark, base_dir, n)
-    return datasets.fdi_facts(t("fdi_rows"), t("dictionary_entries"), RUN_TS)[0]
+    tables = [_t(spark, base_dir, n) for n in ("fdi_rows", "dictionary_entries")]
+    return datasets.load_fdi(new_run(spark, "load-fdi", warehouse), *tables)
 
 
 def dictionary_translate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,7 +93,6 @@ def apply_dictionary_overrides(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected-file and duplicate reports written as CSV with a header; the rejected-file report
     as read back."""
-    from .checks import batch
     b = batch(spark, base_dir)
     folder = run_folder(spark, "reports")
     rejected = b.gate().filter(F.col("status") == "rejected")
@@ -99,54 +102,37 @@ def export_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return back.select("File_Name", "n_duplicates", "n_missing", "status")
 
 
-def append_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Control totals of the submitted files stamped with the run time and appended to the log."""
-    from .checks import source_totals
-    totals = stamp(source_totals(spark, base_dir), RUN_TS)
-    warehouse = Warehouse(spark, run_folder(spark, "audit"))
-    warehouse.append("audit_log", totals, RUN_TS.replace(" ", "T").replace(":", ""))
-    return warehouse.read("audit_log")
-
-
-def _status_by_name(gate: DataFrame, facts: DataFrame, name_col: str = "File_Name") -> DataFrame:
-    loaded = facts.groupBy(name_col).agg(F.count(F.lit(1)).alias("rows_loaded"))
-    return gate.select(name_col, "status").join(loaded, name_col, "left")
+def append_audit_log(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Control totals of the submitted files stamped with the run time and appended to the log,
+    which keeps those of earlier runs; the rows appended."""
+    run = new_run(spark, "audit", warehouse)
+    return run.publish("audit_log", stamp(source_totals(spark, base_dir), run.run_ts))
 
 
-def load_mixed_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Route every submitted file to its loader and report its status and rows loaded."""
-    from ..plans.corrections import PatchBatch
-    from ..plans.main_sector import MainSectorBatch
-    from ..plans.main_sector import conform
+def load_mixed_batch(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Route every submitted file to its loader, write each target once, and report each file's
+    status and rows loaded, as the targets hold them."""
     t = lambda n: _t(spark, base_dir, n)
-    files = t("submission_files")
-    routed = manifests.route(files).withColumn("File_Name", stem("name"))
-    main = MainSectorBatch(t("sector_rows"), t("dictionary_entries"), persist=True)
-    main_gate = main.gate()
-    main_loaded = conform(main.accepted_looked()).withColumn("File_Name", stem("_file"))
-    park = datasets.ParkLoad(t("park_rows"), files, t("dictionary_entries"), t("park_dim"), RUN_TS)
-    park_gate = park.batch.gate()
-    tenant_rows, tenant_gate = datasets.tenant_facts(t("tenant_rows"), files, t("dictionary_entries"), RUN_TS)
-    mix_rows, mix_gate = datasets.mix_facts(t("mix_rows"), t("dictionary_entries"), t("project_dim"), RUN_TS)
-    fdi_rows, fdi_gate = datasets.fdi_facts(t("fdi_rows"), t("dictionary_entries"), RUN_TS)
-    patches = PatchBatch(t("fact_patches"), t("dictionary_entries"), t("sector_facts"), t("project_dim"))
-    patch_loaded = patches.accepted().select("File_Name")
-    per_target = {
-        "main": _status_by_name(main_gate, main_loaded),
-        "industrial_parks": _status_by_name(park_gate, park.batch.accepted(park_gate)),
-        "tenants": _status_by_name(tenant_gate, tenant_rows),
-        "product_mix": _status_by_name(mix_gate, mix_rows),
-        "fdi": _status_by_name(fdi_gate, fdi_rows),
-        "fact_patches": _status_by_name(patches.status(), patch_loaded),
+    run = new_run(spark, "mixed-batch", warehouse)
+    files, entries = t("submission_files"), t("dictionary_entries")
+    written = {
+        "sector_facts": MainSectorLoad(t("sector_rows"), files, entries, t("project_dim")).publish(run),
+        "industrial_parks": datasets.load_parks(run, t("park_rows"), files, entries, t("park_dim")),
+        "tenants": datasets.load_tenants(run, t("tenant_rows"), files, entries),
+        "product_mix": datasets.load_product_mix(run, t("mix_rows"), entries, t("project_dim")),
+        "fdi": datasets.load_fdi(run, t("fdi_rows"), entries),
     }
-    tagged = [df.withColumn("_family", F.lit(k)) for k, df in per_target.items()]
-    statuses = reduce(lambda a, b: a.unionByName(b), tagged)
-    family = F.when(F.col("target").isin("industrial_parks", "tenants", "product_mix", "fdi", "fact_patches"),
-                    F.col("target")).otherwise(F.lit("main"))
-    s = statuses.select(F.col("File_Name").alias("_sf"), F.col("_family"), F.col("status").alias("_status"),
-                        F.col("rows_loaded").alias("_loaded"))
-    j = routed.withColumn("_want", family).join(
-        s, (F.col("File_Name") == F.col("_sf")) & (F.col("_want") == F.col("_family")), "left")
-    status = F.when(F.col("target").isNull() | F.col("_status").isNull(), "unrouted").otherwise(F.col("_status"))
-    loaded = F.when(status == "accepted", F.coalesce(F.col("_loaded"), F.lit(0))).otherwise(F.lit(0)).cast("long")
-    return j.select("file_id", "name", "target", status.alias("status"), loaded.alias("rows_loaded"))
+    # Corrections are a version of their own in the fact table, after the submitted one.
+    patching = replace(run, batch_id=f"{run.batch_id}-patches")
+    PatchBatch(t("fact_patches"), entries, t("sector_facts"), t("project_dim")).publish(patching)
+    written["fact_patches"] = run.warehouse.read_batch("patch_log", patching.batch_id)
+    run_of = lambda table: patching if table == "fact_patches" else run
+    statuses = reduce(DataFrame.unionByName, [
+        run.warehouse.read_batch(f"{table}_files", run_of(table).batch_id).select("File_Name", "status")
+        .join(rows.groupBy("File_Name").agg(F.count(F.lit(1)).alias("rows_loaded")), "File_Name", "left")
+        .withColumn("loader", F.lit(table)) for table, rows in written.items()])
+    loader = F.when(F.col("target").isin(*written), F.col("target")).when(F.col("target").isNotNull(), "sector_facts")
+    routed = manifests.route(files).withColumn("File_Name", stem("name")).withColumn("loader", loader)
+    return routed.join(statuses, ["File_Name", "loader"], "left").select(
+        "file_id", "name", "target", F.coalesce("status", F.lit("unrouted")).alias("status"),
+        F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"))

@@ -48,6 +48,14 @@ def count_totals(df: DataFrame, keys: Sequence[str], counted: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.col(counted)).alias("Num_Record"))
 
 
+def count_log_rows(rows: DataFrame, dataset: str, city: str, counted: str) -> DataFrame:
+    """Non-null count of ``counted`` per file, city and period in the layout of ``control_totals``,
+    with the dataset's name as the sector."""
+    counts = count_totals(rows, ["File_Name", city, "Date_Key"], counted)
+    return counts.select("File_Name", F.lit(dataset).alias("Sector"), F.col(city).alias("Project_City_Name"), "Date_Key",
+                         "Num_Record", *[F.lit(None).cast("long").alias(m) for m in AUDIT_COLUMNS])
+
+
 def common_measures(df: DataFrame, sector_col: str = "Sector", cast: str = "double") -> list[Column]:
     """``m1..m4``: the sector's audit measures in audit order under common names."""
     sector = F.col(sector_col)
@@ -111,18 +119,6 @@ def to_common(summary: DataFrame) -> DataFrame:
                           F.col("Num_Record").cast("long").alias("Num_Record"), *common_measures(summary))
 
 
-def sector_union(per_sector: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack per-sector summaries (native measure names) under ``m1..m4``, padding with nulls;
-    duplicates are kept."""
-    parts = []
-    for sector, df in per_sector.items():
-        ms = AUDIT_MEASURES[sector]
-        cols = [F.col(ms[i]).cast("double").alias(f"m{i + 1}") if i < len(ms) else F.lit(None).cast("double").alias(f"m{i + 1}")
-                for i in range(4)]
-        parts.append(df.select("Sector", "City", F.col("Year").cast("int").alias("Year"), "Quarter", "Num_Record", *cols))
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
 def rounded(summary: DataFrame) -> DataFrame:
     """Measures rounded half to even at four places, null read as 0."""
     return summary.select("Sector", "City", "Year", "Quarter", "Num_Record",

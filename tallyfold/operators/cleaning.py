@@ -54,11 +54,12 @@ def normalize_headers(df: DataFrame, keep: Iterable[str] = TECHNICAL) -> DataFra
     return df.select(*out)
 
 
-# Older apartment sheets named net sellable area NFA and net floor area GFA/CFA.
+# Older apartment sheets named net sellable area NFA, and net floor area GFA (its prices CFA).
 APARTMENT_LEGACY_RENAMES = {
-    "Area_NFA_Min": "Area_NSA_Min", "Area_NFA_Max": "Area_NSA_Max",
-    "Area_GFA_Min": "Area_NFA_Min", "Area_GFA_Max": "Area_NFA_Max",
-    "Area_CFA_Min": "Area_NFA_Min", "Area_CFA_Max": "Area_NFA_Max",
+    "Area_NFA_Max": "Area_NSA_Max", "Area_NFA_Min": "Area_NSA_Min",
+    "Area_GFA_Max": "Area_NFA_Max", "Area_GFA_Min": "Area_NFA_Min",
+    "NFA_Primary_Price": "NSA_Primary_Price", "CFA_Primary_Price": "NFA_Primary_Price",
+    "NFA_Secondary_Price": "NSA_Secondary_Price", "CFA_Secondary_Price": "NFA_Secondary_Price",
 }
 # Older product-mix sheets had a mix name in place of the product code.
 PRODUCT_MIX_LEGACY_RENAMES = {"Mix_Name": "Product_Code"}

@@ -119,7 +119,3 @@ def remap_facts(facts: DataFrame, finals: DataFrame, key_col: str = "Project_Key
     f = finals.select(F.col("old_key").alias("_old"), F.col("final_key").alias("_final"))
     j = facts.join(f, F.col(key_col) == F.col("_old"), "left")
     return j.withColumn(key_col, F.coalesce(F.col("_final"), F.col(key_col))).drop("_old", "_final").select(*facts.columns)
-
-
-def match_keys(cols: Sequence[str]) -> list[Column]:
-    return [match_key(F.col(c)) for c in cols]

@@ -16,14 +16,6 @@ from pyspark.sql import functions as F
 from ..plans.specs import DEFAULT_LENGTH_LIMIT
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Iterable[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def repeated_occurrences(rows: DataFrame, group: Iterable[str], order: str = "_row") -> DataFrame:
     """Every row of a group (nulls equal) that is not its group's last row by ``order``.
 

@@ -6,9 +6,8 @@ as is".  A patch file is applied whole or not at all.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +15,11 @@ from ..functions import match_key, parse_double, parse_int32
 from ..operators import cleaning, dimensions
 from ..operators.dictionaries import Dictionary, strict_lookups
 from ..operators.versions import latest_version
+from ..session import staged
 from ..sources.file_names import file_sector, stem
+from ..sources.sinks import LoadRun, stamp
 from .keys import known_members
-from .main_sector import GRADED_SECTORS, NK, TYPED_SECTORS, natural_key_columns
+from .main_sector import NK, natural_key_columns
 from .specs import PATCHABLE_MEASURES
 
 PATCH_STRICT = (("Project_City_Name", "City"), ("Project_District_Name", "District"))
@@ -33,19 +34,12 @@ FACT_COLUMNS = (
 
 
 def prepare_patches(patches: DataFrame, entries: DataFrame) -> DataFrame:
-    """Patch profile cleaning, folding, strict city and district, lenient grade and type, the
-    file's sector and the period as int."""
-    d = Dictionary(entries)
+    """Patch profile cleaning, folding, strict city and district, the file's sector and the
+    period as int."""
     x = cleaning.clean_cells(patches, zero_is_null=False, comma_free=PATCHABLE_MEASURES)
     x = cleaning.fold_columns(x, PATCH_FOLDED)
     x = x.withColumn("Sector", file_sector(F.col("_file"))).withColumn("File_Name", stem("_file"))
-    x = strict_lookups(d, x, PATCH_STRICT)
-    x = x.withColumn("_g", F.col("Grade")).withColumn("_t", F.col("Sub_Project_Type"))
-    x = d.lookup(x, "_g", "Grade", out="_gm")
-    x = d.lookup(x, "_t", "Type", out="_tm", row_scope=F.col("Sector"))
-    x = (x.withColumn("Grade", F.when(F.col("Sector").isin(*GRADED_SECTORS), F.col("_gm")).otherwise(F.col("_g")))
-         .withColumn("Sub_Project_Type", F.when(F.col("Sector").isin(*TYPED_SECTORS), F.col("_tm")).otherwise(F.col("_t")))
-         .drop("_g", "_t", "_gm", "_tm"))
+    x = strict_lookups(Dictionary(entries), x, PATCH_STRICT)
     return x.withColumn("_period", parse_int32(F.col("Date_Key")))
 
 
@@ -61,8 +55,9 @@ def orphans(keyed: DataFrame, current: DataFrame) -> DataFrame:
     return keyed.join(stored, cond, "left_anti")
 
 
-def patch_file_status(keyed: DataFrame, current: DataFrame) -> DataFrame:
-    """Per patch file: orphans, repeated (key, period) pairs, strict misses and the verdict."""
+def patch_file_status(keyed: DataFrame, current: DataFrame, strict: bool = True) -> DataFrame:
+    """Per patch file: orphans, repeated (key, period) pairs, strict misses and the verdict.
+    Misses reject a file only when ``strict``."""
     orph = orphans(keyed, current).groupBy("File_Name").agg(F.count(F.lit(1)).alias("n_orphans"))
     rep = (keyed.groupBy("File_Name", "Project_Key", "_period").agg(F.count(F.lit(1)).alias("_n"))
            .filter(F.col("_n") > 1).groupBy("File_Name").agg(F.sum(F.col("_n") - 1).alias("n_repeated")))
@@ -72,7 +67,7 @@ def patch_file_status(keyed: DataFrame, current: DataFrame) -> DataFrame:
     out = files.join(orph, "File_Name", "left").join(rep, "File_Name", "left").join(miss, "File_Name", "left")
     counts = ["n_orphans", "n_repeated", "n_missing"]
     out = out.select("File_Name", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
-    ok = reduce(lambda a, b: a & b, [F.col(c) == 0 for c in counts])
+    ok = reduce(lambda a, b: a & b, [F.col(c) == 0 for c in counts if strict or c != "n_missing"])
     return out.withColumn("status", F.when(ok, "accepted").otherwise("rejected"))
 
 
@@ -116,27 +111,31 @@ def patch_scope(current: DataFrame, prepared: DataFrame) -> DataFrame:
 
 
 class PatchBatch:
-    """A batch of patch files against the current stored facts."""
+    """A batch of patch files against the current stored facts.  With ``strict``, a city or
+    district without a dictionary entry rejects its file."""
 
-    def __init__(self, patches: DataFrame, entries: DataFrame, facts: DataFrame, dim: DataFrame):
+    def __init__(self, patches: DataFrame, entries: DataFrame, facts: DataFrame, dim: DataFrame, strict: bool = True):
         self.prepared = prepare_patches(patches, entries)
         self.current = latest_version(facts)
-        # Patch rows are read by the orphan, repeat and miss checks and by the application.
-        self.keyed = keyed_patches(self.prepared, dim).persist(StorageLevel.MEMORY_AND_DISK)
+        self.dim = dim
+        self.strict = strict
+
+    @cached_property
+    def keyed(self) -> DataFrame:
+        """Patch rows with their project key, stored once: every check and the application read them."""
+        return staged(keyed_patches(self.prepared, self.dim), "patch-rows")
 
     def orphans(self) -> DataFrame:
         return orphans(self.keyed, self.current).select("_file", "_row", "Project_Key", F.col("_period").alias("Date_Key"))
 
-    def status(self) -> DataFrame:
-        return patch_file_status(self.keyed, self.current)
-
-    def accepted(self) -> DataFrame:
-        ok = self.status().filter(F.col("status") == "accepted").select("File_Name")
-        return self.keyed.join(ok, "File_Name", "left_semi")
-
-    def corrected(self, run_ts: str) -> DataFrame:
-        return apply_patches(self.current, self.accepted(), run_ts)
-
-    def patch_log(self, run_ts: str) -> DataFrame:
-        cols = ["_file", "_row", "Sector", "Project_Key", F.col("_period").alias("Date_Key"), *PATCHABLE_MEASURES]
-        return self.accepted().select(*cols).withColumn("Import_Date", F.lit(run_ts).cast("timestamp_ntz"))
+    def publish(self, run: LoadRun) -> DataFrame:
+        """Append the new version of every touched file to ``sector_facts``, the applied patch rows
+        to ``patch_log`` and each patch file's violations and status to ``fact_patches_files``; the
+        fact rows appended."""
+        files = run.publish("fact_patches_files", patch_file_status(self.keyed, self.current, self.strict))
+        accepted = self.keyed.join(files.filter("status = 'accepted'"), "File_Name", "left_semi")
+        written = run.publish("sector_facts", apply_patches(self.current, accepted, run.run_ts))
+        applied = accepted.select("_file", "_row", "File_Name", "Sector", "Project_Key", F.col("_period").alias("Date_Key"),
+                                  *PATCHABLE_MEASURES)
+        run.publish("patch_log", stamp(applied, run.run_ts))
+        return written

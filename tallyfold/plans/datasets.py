@@ -1,8 +1,10 @@
-"""Loaders of the other submission datasets: industrial parks, tenants, product mix and
-foreign investment, each driven by its ``DatasetSpec``.
+"""Loaders of the other submission datasets: industrial parks, tenants, product mix, foreign
+investment and keyless sheets, each driven by its ``DatasetSpec``.
 
 The steps are the same as for main sectors: clean, fold, default, look up, check, gate each
-file alone, then type the accepted rows and stamp lineage.
+file alone, then type the accepted rows, stamp lineage and append them.  Every load leaves in
+the warehouse its rows, ``<dataset>_files`` (violations and status of each file), the missing
+dictionary values and its control counts.
 """
 
 from __future__ import annotations
@@ -14,17 +16,19 @@ from pyspark.sql import functions as F
 
 from ..functions import date_key, match_key, parse_int32, parse_iso_date
 from ..operators import audit, cleaning, dimensions, quality
-from ..operators.dictionaries import Dictionary
-from ..sources.file_names import file_date_key, stem
+from ..operators.dictionaries import Dictionary, strict_lookups
+from ..session import staged
+from ..sources.file_names import expand_sector, file_date_key, file_sector, stem
+from ..sources.sinks import LoadRun
+from .main_sector import NK
 from .specs import FDI, PARK, PRODUCT_MIX, TENANT, DatasetSpec, Lookup
 
 
-def duplicate_groups(rows: DataFrame, key: str, scope) -> DataFrame:
-    """Groups of raw ``key`` within a file and ``scope`` (nulls equal) holding more than one row:
-    ``File_Name`` and ``n_extra`` (rows beyond the first).  Rows read twice count as repeats."""
-    group = ["_file", *scope, key]
-    return (rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-            .select(stem("_file").alias("File_Name"), (F.col("_n") - 1).alias("n_extra")))
+def repeated_keys(rows: DataFrame, key: str, scope) -> DataFrame:
+    """Values of raw ``key`` that more than one row of a file and ``scope`` has (nulls equal), with
+    their number of rows.  Rows read twice count as repeats."""
+    return (rows.groupBy("_file", *scope, key).agg(F.count(F.lit(1)).alias("n_rows")).filter("n_rows > 1")
+            .withColumn("File_Name", stem("_file")).drop("_file"))
 
 
 class DatasetBatch:
@@ -47,7 +51,8 @@ class DatasetBatch:
         return cleaning.drop_blank_rows(self.rows, self.data_columns) if self.drop_blank else self.rows
 
     @cached_property
-    def prepared(self) -> DataFrame:
+    def looked(self) -> DataFrame:
+        """Cleaned, folded and mapped rows, stored once for the checks and the load."""
         x = self.non_blank.withColumn("_raw_Date_Key", F.col("Date_Key"))
         if self.fill_project_name:
             x = cleaning.fill_from_column(x, "Project_Name", "Sub_Project_Name")
@@ -55,14 +60,10 @@ class DatasetBatch:
         x = cleaning.fold_columns(x, self.spec.folded)
         for col, value in self.spec.defaults.items():
             x = x.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
-        return x.withColumn("File_Name", stem("_file"))
-
-    @cached_property
-    def looked(self) -> DataFrame:
-        x = self.prepared
+        x = x.withColumn("File_Name", stem("_file"))
         for lk in self.spec.lookups:
             x = self._lookup(x, lk)
-        return x
+        return staged(x, f"{self.spec.name}-rows")
 
     def _lookup(self, x: DataFrame, lk: Lookup) -> DataFrame:
         flag = f"{lk.column}__ok" if lk.strict else None
@@ -70,28 +71,16 @@ class DatasetBatch:
         return self.dictionary.lookup(x, lk.column, lk.domain, scope=lk.scope, last_wins=lk.last_wins,
                                       fold_raw=lk.fold_raw, matched_flag=flag, key_col=key)
 
-    def strict_checks(self) -> list[tuple[str, str]]:
-        return [(lk.column, lk.domain) for lk in self.spec.lookups if lk.strict]
-
     def missing(self) -> DataFrame:
-        return quality.missing_values(self.looked, self.strict_checks())
-
-    def duplicates(self) -> DataFrame:
-        return duplicate_groups(self.non_blank, self.spec.duplicate_key[0], self.spec.duplicate_scope)
-
-    def files(self) -> DataFrame:
-        return self.rows.select(stem("_file").alias("File_Name")).distinct()
+        return quality.missing_values(self.looked, [(lk.column, lk.domain) for lk in self.spec.lookups if lk.strict])
 
     def gate(self, extra: dict[str, DataFrame] | None = None) -> DataFrame:
-        dups = self.duplicates()
-        dup_rows = dups.select("File_Name", F.explode(F.sequence(F.lit(1), F.col("n_extra"))).alias("_i")).select("File_Name")
-        violations = {"n_duplicates": dup_rows, "n_missing": self.missing(), **(extra or {})}
-        return quality.gate(self.files(), violations)
-
-    def accepted(self, gate: DataFrame | None = None) -> DataFrame:
-        g = gate if gate is not None else self.gate()
-        ok = g.filter(F.col("status") == "accepted").select("File_Name")
-        return self.looked.join(ok, "File_Name", "left_semi")
+        """Per file: repeated keys (if the dataset has any), missing values and ``extra`` violations."""
+        violations = {"n_missing": self.missing(), **(extra or {})}
+        if self.spec.duplicate_key:
+            violations["n_repeated_keys"] = repeated_keys(self.non_blank, self.spec.duplicate_key[0],
+                                                          self.spec.duplicate_scope)
+        return quality.gate(self.rows.select(stem("_file").alias("File_Name")).distinct(), violations)
 
     def counts(self, city_col: str) -> DataFrame:
         """Control counts: non-null count column per file, cleaned city and period (the cleaned
@@ -101,90 +90,115 @@ class DatasetBatch:
                      self.spec.count_column)
         return audit.count_totals(x, ["File_Name", city_col, "Date_Key"], self.spec.count_column)
 
-
-def _period(col: str = "_raw_Date_Key"):
-    return F.coalesce(date_key(F.col(col)), file_date_key(F.col("_file")))
-
-
-def _lineage(df: DataFrame, manifest: DataFrame, run_ts: str) -> DataFrame:
-    return cleaning.add_lineage(df, manifest.select("name", "modified_at"), run_ts)
+    def accepted(self, run: LoadRun, extra: dict[str, DataFrame] | None = None) -> DataFrame:
+        """Mapped rows of accepted files; publishes the verdicts and the missing values."""
+        run.publish(f"{self.spec.name}_missing_values", self.missing())
+        files = run.publish(f"{self.spec.name}_files", self.gate(extra))
+        return self.looked.join(files.filter("status = 'accepted'"), "File_Name", "left_semi")
+
+    def append(self, run: LoadRun, accepted: DataFrame, columns, manifest: DataFrame | None = None) -> DataFrame:
+        """Append accepted rows, typed and stamped, and log their counts; the rows appended."""
+        period = F.coalesce(date_key(F.col("_raw_Date_Key")), file_date_key(F.col("_file")))
+        x = cleaning.parse_doubles(accepted.withColumn("Date_Key", period), self.spec.double_columns)
+        if manifest is None:
+            x = x.withColumn("Import_Date", F.lit(run.run_ts).cast("timestamp_ntz"))
+        else:
+            x = cleaning.add_lineage(x, manifest.select("name", "modified_at"), run.run_ts)
+        written = run.publish(self.spec.name, x.selectExpr(*columns))
+        run.log(audit.count_log_rows(written, self.spec.name, self.spec.city_column, self.spec.count_column), self.spec.name)
+        return written
 
 
 PARK_COLUMNS = ("Project_Key", "Date_Key", "Project_Name", "Sub_Project_Name", "City", "District", "Zone", "Project_Type",
                 "Project_Sub_Type", "Status", "Developer_Name", *PARK.double_columns, "File_Name", "File_Date", "Import_Date")
+PARK_ATTRIBUTES = ("Project_Name", "Sub_Project_Name", "City", "District", "Zone", "Phase", "Project_Type",
+                   "Project_Sub_Type", "Developer_Name")
+_PARK_KEY = [f"_pk{i}" for i in range(len(PARK.natural_key))]
 
 
-def park_key_parts(prefix: str = ""):
-    return [match_key(F.col(f"{prefix}{c}")) for c in PARK.natural_key]
-
+def park_key_parts():
+    return [match_key(F.col(c)) for c in PARK.natural_key]
 
-class ParkLoad:
-    """Industrial parks against the park dimension; new parks are registered."""
 
-    def __init__(self, rows, manifest, entries, dim, run_ts):
-        self.batch = DatasetBatch(PARK, rows, entries, fill_project_name=True)
-        self.manifest, self.dim, self.run_ts = manifest, dim, run_ts
+def new_parks(accepted: DataFrame, dim: DataFrame) -> DataFrame:
+    """Parks that ``dim`` lacks, attributes from their first row, with keys above the highest one."""
+    tagged = accepted.select("*", *[p.alias(n) for p, n in zip(park_key_parts(), _PARK_KEY)])
+    firsts = dimensions.first_row_per_key(tagged, _PARK_KEY, PARK_ATTRIBUTES)
+    known = dim.select(*[p.alias(f"_d{n}") for p, n in zip(park_key_parts(), _PARK_KEY)]).distinct()
+    new = firsts.join(known, dimensions.null_safe_join_condition(_PARK_KEY, [f"_d{n}" for n in _PARK_KEY]), "left_anti")
+    floor = dim.agg(F.coalesce(F.max("Project_Key"), F.lit(0))).first()[0]
+    return dimensions.assign_surrogate_keys(new, ["_file", "_row"], int(floor)).select("Project_Key", *PARK_ATTRIBUTES)
 
-    def members(self, accepted: DataFrame) -> DataFrame:
-        names = [f"_pk{i}" for i in range(len(PARK.natural_key))]
-        tagged = accepted.select("*", *[p.alias(n) for p, n in zip(park_key_parts(), names)])
-        attrs = ("Project_Name", "Sub_Project_Name", "City", "District", "Zone", "Phase", "Project_Type",
-                 "Project_Sub_Type", "Developer_Name")
-        firsts = dimensions.first_row_per_key(tagged, names, attrs)
-        known = self.dim.select(*[p.alias(f"_d{n}") for p, n in zip(park_key_parts(), names)]).distinct()
-        new = firsts.join(known, dimensions.null_safe_join_condition(names, [f"_d{n}" for n in names]), "left_anti")
-        floor = self.dim.agg(F.coalesce(F.max("Project_Key"), F.lit(0)).alias("m")).collect()[0]["m"]
-        return dimensions.assign_surrogate_keys(new, ["_file", "_row"], int(floor)).select("Project_Key", *attrs)
 
-    def facts(self) -> DataFrame:
-        accepted = self.batch.accepted()
-        members = self.members(accepted)
-        dim_all = self.dim.select("Project_Key", *PARK.natural_key).unionByName(members.select("Project_Key", *PARK.natural_key))
-        names = [f"_pk{i}" for i in range(len(PARK.natural_key))]
-        known = dimensions.highest_key_per_member(dim_all, park_key_parts(), names)
-        keyed = dimensions.attach_keys(accepted, park_key_parts(), known, names)
-        typed = keyed.select("*", _period().alias("_period")).drop("Date_Key").withColumnRenamed("_period", "Date_Key")
-        typed = cleaning.parse_doubles(typed, PARK.double_columns)
-        return _lineage(typed, self.manifest, self.run_ts).select(*PARK_COLUMNS)
+def load_parks(run: LoadRun, rows: DataFrame, manifest: DataFrame, entries: DataFrame, dim: DataFrame) -> DataFrame:
+    """Append accepted park rows, after registering the parks that the dimension lacks in ``park_dim``."""
+    batch = DatasetBatch(PARK, rows, entries, fill_project_name=True)
+    accepted = batch.accepted(run)
+    members = ["Project_Key", *PARK.natural_key]
+    schema = ", ".join(f"{c} {'bigint' if c == 'Project_Key' else 'string'}" for c in members)
+    registered = lambda: dim.select(*members).unionByName(run.warehouse.read("park_dim", schema=schema).select(*members))
+    if not run.warehouse.has_batch("park_dim", run.batch_id):
+        run.publish("park_dim", new_parks(accepted, registered()))
+    known = dimensions.highest_key_per_member(registered(), park_key_parts(), _PARK_KEY)
+    keyed = dimensions.attach_keys(accepted, park_key_parts(), known, _PARK_KEY)
+    return batch.append(run, keyed, PARK_COLUMNS, manifest)
 
 
 TENANT_COLUMNS = ("Date_Key", "Project_Name", "Sub_Project_Name", "City", "District", "Project_Type", "Project_Sub_Type",
                   "Tenant_Name_VN", "Tenant_Name_ENG", "Nationality", "Slot", "Industry_Lv1", "Industry_Lv2",
-                  *TENANT.double_columns, "File_Name", "File_Date", "Import_Date")
+                  *TENANT.double_columns, "File_Name", "CAST(File_Date AS date) AS File_Date", "Import_Date")
 
 
-def tenant_facts(rows, manifest, entries, run_ts) -> tuple[DataFrame, DataFrame]:
-    """Accepted tenant rows in the stored layout, and the per-file gate."""
-    b = DatasetBatch(TENANT, rows, entries)
-    gate = b.gate()
-    x = b.accepted(gate)
-    x = x.select("*", _period().alias("_period")).drop("Date_Key").withColumnRenamed("_period", "Date_Key")
-    x = cleaning.parse_doubles(x, TENANT.double_columns)
-    x = _lineage(x, manifest, run_ts).withColumn("File_Date", F.to_date("File_Date"))
-    return x.select(*TENANT_COLUMNS), gate
+def load_tenants(run: LoadRun, rows: DataFrame, manifest: DataFrame, entries: DataFrame) -> DataFrame:
+    """Append accepted tenant rows, which have no keys."""
+    batch = DatasetBatch(TENANT, rows, entries)
+    return batch.append(run, batch.accepted(run), TENANT_COLUMNS, manifest)
 
 
 MIX_COLUMNS = ("Project_Key", "Sector", "Date_Key", "Sub_Project_Name", "Project_City_Name", "Project_District_Name",
                "Grade", "Product_Code", *PRODUCT_MIX.double_columns, "File_Name", "Import_Date")
+MIX_STRICT = (("Project_City_Name", "City"), ("Project_District_Name", "District"))
+
 
+def mix_key_parts(grade: str = "Grade"):
+    s = F.col("Sector")
+    return [match_key(s), match_key(F.col("Sub_Project_Name")), match_key(F.col("Project_District_Name")),
+            match_key(F.col("Project_City_Name")), match_key(F.when(s == "APARTMENT", F.col(grade)))]
 
-def mix_facts(rows, entries, dim, run_ts) -> tuple[DataFrame, DataFrame]:
-    """Accepted product-mix rows keyed to existing projects, and the per-file gate (unknown
-    projects, strict misses and repeated product codes reject a file)."""
-    from ..jobs.keys import mix_key_parts, mix_members, prepared_mix
-    from .main_sector import NK
-    b = DatasetBatch(PRODUCT_MIX, rows, entries, drop_blank=False)
-    keyed = dimensions.attach_keys(prepared_mix(rows, entries), mix_key_parts(), mix_members(dim), NK)
-    unknown = keyed.filter(F.col("Project_Key").isNull()).select("File_Name")
-    gate = b.gate({"n_unknown": unknown})
-    ok = gate.filter(F.col("status") == "accepted").select("File_Name")
-    accepted_keys = keyed.join(ok, "File_Name", "left_semi").select("_file", "_row", "Project_Key", "Sector").distinct()
-    x = b.looked.join(ok, "File_Name", "left_semi").drop("Sector")
-    x = x.join(accepted_keys, ["_file", "_row"])
-    x = x.select("*", _period().alias("_period")).drop("Date_Key").withColumnRenamed("_period", "Date_Key")
-    x = cleaning.parse_doubles(x, PRODUCT_MIX.double_columns)
-    x = x.withColumn("Import_Date", F.lit(run_ts).cast("timestamp_ntz"))
-    return x.select(*MIX_COLUMNS), gate
+
+def keyed_mix_rows(rows: DataFrame, entries: DataFrame, dim: DataFrame) -> DataFrame:
+    """Product-mix rows cleaned, folded and strictly mapped (city, district), with the sector of each
+    row (``APT`` read as ``APARTMENT``; the file's sector when the cell is empty) and the highest key
+    of its project (by grade only for apartments; null when unregistered)."""
+    x = cleaning.clean_cells(rows.withColumn("_raw_Date_Key", F.col("Date_Key")), columns=cleaning.data_columns(rows))
+    x = strict_lookups(Dictionary(entries), cleaning.fold_columns(x, PRODUCT_MIX.folded), MIX_STRICT)
+    x = (x.withColumn("Sector", F.coalesce(expand_sector(F.col("Sector")), file_sector(F.col("_file"))))
+         .withColumn("File_Name", stem("_file")))
+    members = dimensions.highest_key_per_member(dim, mix_key_parts("Project_Grade"), NK)
+    return dimensions.attach_keys(x, mix_key_parts(), members, NK)
+
+
+class MixBatch(DatasetBatch):
+    """Product-mix rows, each with the key of its existing project."""
+
+    def __init__(self, rows: DataFrame, entries: DataFrame, dim: DataFrame):
+        super().__init__(PRODUCT_MIX, rows, entries, drop_blank=False)
+        self.dim = dim
+
+    @cached_property
+    def looked(self) -> DataFrame:
+        keyed = keyed_mix_rows(self.rows, self.dictionary.entries, self.dim)
+        return staged(self.dictionary.lookup(keyed, "Grade", "Grade"), "product-mix-rows")
+
+
+def load_product_mix(run: LoadRun, rows: DataFrame, entries: DataFrame, dim: DataFrame) -> DataFrame:
+    """Append accepted unit-type rows of existing projects.  A file that names an unknown project is
+    rejected; ``product_mix_unknown_projects`` lists those rows."""
+    batch = MixBatch(rows, entries, dim)
+    unknown = batch.looked.filter("Project_Key IS NULL").select(
+        "File_Name", "_row", "Sector", "Sub_Project_Name", "Project_City_Name", "Project_District_Name")
+    unknown = run.publish("product_mix_unknown_projects", unknown)
+    return batch.append(run, batch.accepted(run, extra={"n_unknown_projects": unknown}), MIX_COLUMNS)
 
 
 FDI_COLUMNS = ("Date_Key", "Project_Name", "Project_Name_Eng", "Business_Name", "Investor_Name", "Investor_Nationality",
@@ -192,18 +206,20 @@ FDI_COLUMNS = ("Date_Key", "Project_Name", "Project_Name_Eng", "Business_Name",
                "Registered_Date", "Additional_FDI_Date", "File_Name", "Import_Date")
 
 
-def fdi_facts(rows, entries, run_ts) -> tuple[DataFrame, DataFrame]:
-    """Accepted foreign-investment rows with translated names, typed amounts and dates."""
-    b = DatasetBatch(FDI, rows, entries, drop_blank=False)
-    gate = quality.gate(b.files(), {"n_missing": b.missing()})
-    x = b.accepted(gate)
-    x = b.dictionary.lookup(x, "Project_Name", "Project_Name", out="Project_Name_Eng", last_wins=True, fold_raw=True)
-    x = x.select("*", _period().alias("_period")).drop("Date_Key").withColumnRenamed("_period", "Date_Key")
-    x = cleaning.parse_doubles(x, FDI.double_columns)
-    x = (x.withColumn("Registered_Date", parse_iso_date(F.col("Registered_Date")))
-         .withColumn("Additional_FDI_Date", parse_iso_date(F.col("Additional_FDI_Date")))
-         .withColumn("Import_Date", F.lit(run_ts).cast("timestamp_ntz")))
-    return x.select(*FDI_COLUMNS), gate
+def load_fdi(run: LoadRun, rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Append accepted foreign-investment rows with translated names, typed amounts and dates."""
+    batch = DatasetBatch(FDI, rows, entries, drop_blank=False)
+    named = batch.dictionary.lookup(batch.accepted(run), "Project_Name", "Project_Name", out="Project_Name_Eng",
+                                    last_wins=True, fold_raw=True)
+    dated = named.withColumns({c: parse_iso_date(F.col(c)) for c in ("Registered_Date", "Additional_FDI_Date")})
+    return batch.append(run, dated, FDI_COLUMNS)
+
+
+def load_keyless(run: LoadRun, spec: DatasetSpec, rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Append accepted rows of a dataset without keys (macro indicators, infrastructure)."""
+    batch = DatasetBatch(spec, rows, entries)
+    columns = ["Date_Key", *spec.text_columns, *spec.double_columns, "File_Name", "Import_Date"]
+    return batch.append(run, batch.accepted(run), columns)
 
 
 def union_by_name(frames: dict[str, DataFrame]) -> DataFrame:
@@ -243,16 +259,3 @@ def load_reference_table(rows: DataFrame, warehouse, table: str, batch_id: str,
         return warehouse.read_current(table)
     warehouse.append(table, x, batch_id)
     return warehouse.read(table)
-
-
-def keyless_facts(spec: DatasetSpec, rows: DataFrame, entries: DataFrame, run_ts: str,
-                  untitled: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """Accepted rows of a keyless dataset (macro indicators, infrastructure): cleaned, folded,
-    strictly mapped, a file rejected on any strict miss; typed and stamped.  Also the gate."""
-    b = DatasetBatch(spec, rows, entries)
-    gate = quality.gate(b.files(), {"n_missing": b.missing()})
-    x = b.accepted(gate)
-    x = x.select("*", _period().alias("_period")).drop("Date_Key").withColumnRenamed("_period", "Date_Key")
-    x = cleaning.parse_doubles(x, spec.double_columns)
-    x = x.withColumn("Import_Date", F.lit(run_ts).cast("timestamp_ntz"))
-    return x.select("Date_Key", *spec.text_columns, *spec.double_columns, "File_Name", "Import_Date"), gate

@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import date_key, match_key, parse_double
 from ..operators import cleaning, quality
 from ..operators.dictionaries import Dictionary, strict_lookups
+from ..session import staged
 from ..sources.file_names import file_date_key, file_sector, stem
-from .specs import (AUDIT_MEASURES, GRADED_SECTORS, LENGTH_LIMITS, MAIN_SECTORS, SECTOR_COLUMNS, SECTOR_FOLDED,
+from .specs import (GRADED_SECTORS, LENGTH_LIMITS, MAIN_SECTORS, SECTOR_COLUMNS, SECTOR_FOLDED,
                     SECTOR_MEASURES, TYPED_SECTORS, sector_template)
 
 STRICT_CHECKS = (("Project_City_Name", "City"), ("Project_District_Name", "District"), ("Project_Status", "Status"))
@@ -82,14 +82,15 @@ class MainSectorBatch:
     """One batch of main-sector submission rows with its dictionary.
 
     ``history=True`` reads each row's period from its own ``Date_Key`` cell and checks
-    duplicates per period, city and district (multi-period files).
+    duplicates per period, city and district (multi-period files).  ``reused=True`` stores the
+    cleaned, mapped rows once, for jobs that read them several times.
     """
 
-    def __init__(self, rows: DataFrame, entries: DataFrame, history: bool = False, persist: bool = False):
+    def __init__(self, rows: DataFrame, entries: DataFrame, history: bool = False, reused: bool = False):
         self.rows = rows
         self.dictionary = Dictionary(entries)
         self.history = history
-        self._persist = persist
+        self.reused = reused
 
     @cached_property
     def non_blank_raw(self) -> DataFrame:
@@ -102,9 +103,7 @@ class MainSectorBatch:
     @cached_property
     def looked(self) -> DataFrame:
         df = with_lookups(self.pre, self.dictionary)
-        if self._persist:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        return df
+        return staged(df, "submission-rows") if self.reused else df
 
     @cached_property
     def conformed(self) -> DataFrame:
@@ -142,8 +141,7 @@ class MainSectorBatch:
         violations = {"n_duplicates": dups, "n_missing": self.missing()}
         if self.history:
             violations["n_invalid_periods"] = self.invalid_periods()
-        g = quality.gate(self.files(), violations)
-        return g.select("File_Name", "n_duplicates", "n_missing", "status")
+        return quality.gate(self.files(), violations)
 
     def accepted_files(self) -> DataFrame:
         return self.gate().filter(F.col("status") == "accepted").select("File_Name")
@@ -169,6 +167,3 @@ def natural_key_columns(sector: str = "Sector", sub: str = "Sub_Project_Name", d
 
 NK = ("_nk_sector", "_nk_sub", "_nk_district", "_nk_city", "_nk_tog")
 
-
-def audit_measure_list(sector: str) -> tuple[str, ...]:
-    return AUDIT_MEASURES[sector]

@@ -139,7 +139,7 @@ class DatasetSpec:
 
 
 PARK = DatasetSpec(
-    name="industrial_park",
+    name="industrial_parks",
     text_columns=("Form", "Project_Name", "Sub_Project_Name", "City", "District", "Zone", "Phase", "Project_Type",
                   "Project_Sub_Type", "Status", "Developer_Name", "Developer_Nationality", "Target_Industry"),
     double_columns=("PROJECT_Land_Area", "LAND_Leaseable_Land_Area", "LAND_Leased_Land_Area",

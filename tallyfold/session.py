@@ -58,6 +58,14 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back: steps that use it again scan only
+    the columns they need, and a lost executor costs no more than its own tasks."""
+    folder = run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder (survives executor loss)."""
     checkpoint_root(df.sparkSession)

@@ -8,8 +8,8 @@ transactional table format is assumed; one writer per table at a time.
 
 from __future__ import annotations
 
-import os
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,9 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not publish {src} as {dst}")
 
 
+_POINTER = "version long, path string"
+
+
 class Warehouse:
     """Append-only tables under one root folder."""
 
@@ -61,13 +64,19 @@ class Warehouse:
         _rename(self.spark, staging, final)
         return True
 
+    def read_batch(self, table: str, batch_id: str) -> DataFrame:
+        """The rows that one batch appended to ``table``."""
+        return self.spark.read.parquet(self.batch_dir(table, batch_id))
+
     def replace(self, table: str, df: DataFrame, batch_id: str) -> None:
         """Full refresh: publish a new complete version of ``table`` under ``<table>__v/<id>`` and
-        point readers at it by a one-row pointer table (never overwrites a path being read)."""
-        version_dir = f"{self.root}/{table}__v/{batch_id}-{uuid.uuid4().hex[:8]}"
+        point readers at it by a one-row pointer table (never overwrites a path being read).
+        Every call makes a version of its own, under a known ``batch_id`` too."""
+        version_id = f"{batch_id}-{uuid.uuid4().hex[:8]}"
+        version_dir = f"{self.root}/{table}__v/{version_id}"
         df.write.mode("errorifexists").parquet(version_dir)
-        pointer = self.spark.createDataFrame([(version_dir,)], "path string")
-        self.append(f"{table}__current", pointer, batch_id)
+        number = self.read(f"{table}__current", schema=_POINTER).count() + 1
+        self.append(f"{table}__current", self.spark.createDataFrame([(number, version_dir)], _POINTER), version_id)
 
     def read(self, table: str, schema=None) -> DataFrame:
         path = self.table_dir(table)
@@ -80,11 +89,30 @@ class Warehouse:
 
     def read_current(self, table: str) -> DataFrame:
         """The newest full refresh of ``table``."""
-        ptr = self.spark.read.parquet(self.table_dir(f"{table}__current"))
-        newest = ptr.orderBy(F.col("batch").desc()).select("path").limit(1).collect()[0]["path"]
+        newest = self.read(f"{table}__current").agg(F.max_by("path", "version")).first()[0]
         return self.spark.read.parquet(newest)
 
 
+@dataclass(frozen=True)
+class LoadRun:
+    """One run of a load: the warehouse it publishes into, its time and its batch id.  A rerun
+    with the id of a stopped run completes that run; a new run has an id of its own."""
+
+    warehouse: Warehouse
+    run_ts: str
+    batch_id: str
+
+    def publish(self, table: str, df: DataFrame) -> DataFrame:
+        """Append ``df`` to ``table`` as this run's batch; the rows as stored."""
+        self.warehouse.append(table, df, self.batch_id)
+        return self.warehouse.read_batch(table, self.batch_id)
+
+    def log(self, totals: DataFrame, target: str) -> None:
+        """Append the control totals of what was loaded into ``target`` to the audit log, stamped
+        with the run time."""
+        self.warehouse.append("audit_log", stamp(totals, self.run_ts), f"{self.batch_id}-{target}")
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a report as CSV files with a header; nulls as empty fields."""
     df.write.mode("errorifexists").option("header", True).option("nullValue", "").option("emptyValue", "\"\"").csv(path)
@@ -98,10 +126,3 @@ def stamp(df: DataFrame, run_ts: str, column: str = "Import_Date") -> DataFrame:
     """Add the run time to every row (audit log rows, applied patches)."""
     return df.withColumn(column, F.lit(run_ts).cast("timestamp_ntz"))
 
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
