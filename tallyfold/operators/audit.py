@@ -25,7 +25,8 @@ def _sectors_auditing(measure: str) -> list[str]:
     return [s for s, ms in AUDIT_MEASURES.items() if measure in ms]
 
 
-def _per_sector(sector: Column, mapping: Mapping[str, str | None], value=F.col) -> Column:
+def per_sector(sector: Column, mapping: Mapping[str, str | None], value=F.col) -> Column:
+    """The column that ``mapping`` names for the row's sector; null for other sectors."""
     out = F.lit(None)
     for s, m in mapping.items():
         if m is not None:
@@ -48,21 +49,24 @@ def count_totals(df: DataFrame, keys: Sequence[str], counted: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.col(counted)).alias("Num_Record"))
 
 
-def count_log_rows(rows: DataFrame, dataset: str, city: str, counted: str) -> DataFrame:
-    """Non-null count of ``counted`` per file, city and period in the layout of ``control_totals``,
-    with the dataset's name as the sector."""
-    counts = count_totals(rows, ["File_Name", city, "Date_Key"], counted)
+def as_control_totals(counts: DataFrame, dataset: str, city: str) -> DataFrame:
+    """Counts per file, city and period in the layout of ``control_totals``, with the dataset's name as the sector."""
     return counts.select("File_Name", F.lit(dataset).alias("Sector"), F.col(city).alias("Project_City_Name"), "Date_Key",
                          "Num_Record", *[F.lit(None).cast("long").alias(m) for m in AUDIT_COLUMNS])
 
 
+def count_log_rows(rows: DataFrame, dataset: str, city: str, counted: str) -> DataFrame:
+    """Non-null count of ``counted`` per file, city and period, as control totals."""
+    return as_control_totals(count_totals(rows, ["File_Name", city, "Date_Key"], counted), dataset, city)
+
+
 def common_measures(df: DataFrame, sector_col: str = "Sector", cast: str = "double") -> list[Column]:
     """``m1..m4``: the sector's audit measures in audit order under common names."""
     sector = F.col(sector_col)
     out = []
     for i, name in enumerate(COMMON_MEASURES):
         mapping = {s: (ms[i] if i < len(ms) else None) for s, ms in AUDIT_MEASURES.items()}
-        out.append(_per_sector(sector, mapping).cast(cast).alias(name))
+        out.append(per_sector(sector, mapping).cast(cast).alias(name))
     return out
 
 
@@ -182,8 +186,8 @@ def quarter_over_quarter(snapshot: DataFrame) -> DataFrame:
     sector = F.col("Sector")
     d = int_key_date(F.col("Date_Key"))
     x = snapshot.select("Sector", "Project_City_Name", "Date_Key",
-                        _per_sector(sector, SUPPLY_MEASURE).alias("_supply"),
-                        _per_sector(sector, SOLD_MEASURE).alias("_sold"),
+                        per_sector(sector, SUPPLY_MEASURE).alias("_supply"),
+                        per_sector(sector, SOLD_MEASURE).alias("_sold"),
                         (F.year(d) * 4 + F.quarter(d)).alias("_qi"))
     cur = x.groupBy("Sector", "Project_City_Name", "Date_Key", "_qi").agg(
         F.count(F.lit(1)).alias("n_projects"), F.sum("_supply").alias("supply"), F.sum("_sold").alias("sold"))

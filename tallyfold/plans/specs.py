@@ -64,6 +64,12 @@ SOLD_MEASURE = {
     "SERVICED_APARTMENT": "Leased_Units", "APARTMENT": "Total_Sold_Units", "VLTH": "Total_Sold_Units",
 }
 
+# Rent or price that describes a sector's market; hotels report none.
+PRICE_MEASURE = {
+    "RETAIL": "Avg_Gross_Rent", "OFFICE": "Avg_Gross_Rent", "SERVICED_APARTMENT": "Avg_Rent",
+    "APARTMENT": "Primary_Price", "VLTH": "Primary_Price",
+}
+
 # Sectors whose natural key ends with the project type; the others end with the grade.
 TYPE_KEYED_SECTORS = ("RETAIL", "VLTH")
 # Sectors whose null grade defaults to "Unrated" and whose grade is mapped through the Grade dictionary.
