@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from tallyfold.llm.text import utf8_texts
 from tallyfold.session import ship_package
 
-TEXTS_PER_LABEL = 600
+# Labelled documents to learn from.  Clean ones show which words toxic documents hold by chance, so there are more of them.
+TOXIC_TEXTS = 600
+CLEAN_TEXTS = 2_000
 FEATURES = 1 << 18
 BEGINNINGS = (3, 4, 5, 6, 7)
 TEXTS_AT_ONCE = 200
@@ -170,15 +172,17 @@ def _fit_score(model: ToxicityModel, x: np.ndarray, toxic: np.ndarray) -> None:
     model.slope, model.offset = map(float, weights)
 
 
-def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = TEXTS_PER_LABEL) -> ToxicityModel:
-    """Train on at most ``most`` labelled documents of either kind, chosen by a hash of the id.
+def learn_toxicity(documents: DataFrame, labels: DataFrame, toxic_texts: int = TOXIC_TEXTS,
+                   clean_texts: int = CLEAN_TEXTS) -> ToxicityModel:
+    """Train on at most ``toxic_texts`` toxic and ``clean_texts`` clean documents, chosen by a hash of the id.
 
     ``documents`` has ``doc_id, text``; ``labels`` has ``doc_id, toxic`` (null labels and ids are passed over).  The
     sample is all that reaches the driver.  With labels of one kind only, every text gets the same score.
     """
     known = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
     known = known.join(documents.select("doc_id"), "doc_id", "left_semi")
-    chosen = [known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label in (0, 1)]
+    chosen = [known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+              for label, most in ((0, clean_texts), (1, toxic_texts))]
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
     rows = sorted((r.doc_id, r.toxic, (r.text or "").encode()) for r in sample.collect())
     return train([text for _, _, text in rows], np.array([toxic == 1 for _, toxic, _ in rows], bool))
