@@ -15,7 +15,7 @@ from tallyfold.llm.line_dedup import drop_repeated_lines
 from tallyfold.llm.near_duplicates import near_duplicates
 from tallyfold.llm.quality_rules import judge_quality
 from tallyfold.llm.storage import stored
-from tallyfold.llm.text import same_row
+from tallyfold.llm.text import ASCII_BLANKS, same_row
 
 
 def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def keep_good_quality(spark: SparkSession, documents: DataFrame, base_dir: str)
 def drop_shared_lines(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
     """Drop lines that an earlier document has, and documents of which nothing else is left."""
     kept = drop_repeated_lines(documents).withColumn("n_chars", F.length("text").cast("long"))
-    return kept.filter("n_dropped = 0 OR text != ''").select(*documents.columns)
+    return kept.filter((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(ASCII_BLANKS)) != "")).select(*documents.columns)
 
 
 def keep_one_of_alike(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
