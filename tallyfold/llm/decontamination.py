@@ -1,8 +1,11 @@
-"""Find benchmark passages in documents by the q-gram lemma and banded alignment.
+"""Find quotes of benchmark items in documents by the q-gram lemma and banded local alignment.
 
-A passage with at most ``e`` edits keeps all but ``q * e`` of its q-grams, and they lie on at most ``e + 1``
-neighbouring diagonals (text position minus passage position).  Overlapping bands of diagonals that hold
-enough shared q-grams are aligned with the passage; the others cannot match.
+A quote of ``n`` bytes with ``e`` edits keeps all but ``q * e`` of its q-grams, and they lie on at most ``e + 1``
+neighbouring diagonals (text position minus item position).  Overlapping bands of diagonals that hold
+enough shared q-grams are aligned with the item; the others cannot match.
+
+A quote of twice the least length or more has a half with no more edits for its length.  So only quotes shorter than
+that are looked for, and each of them lies within one of the half-overlapping parts that long items are cut into.
 """
 
 from __future__ import annotations
@@ -20,9 +23,13 @@ from tallyfold.llm.storage import stored
 from tallyfold.llm.text import utf8_texts
 from tallyfold.session import ship_package
 
-Q = 12                    # bytes in a q-gram
-PASSAGE = 128             # longest passage looked for; longer items are cut into half-overlapping ones
-EDITS_PER_PASSAGE = 0.05
+Q = 10                    # bytes in a q-gram; every quote keeps at least one whole
+QUOTE = 64                # least bytes of an item that count as a quote; shorter items count as a whole
+BYTES_PER_EDIT = 20       # a quote may have one edit for so many of its bytes
+PART = 4 * QUOTE          # longer items are cut into half-overlapping parts
+MOST_EDITS = (2 * QUOTE - 1) // BYTES_PER_EDIT
+BAND = MOST_EDITS + 1     # diagonals that a quote can spread over
+ALIGNED = 1_000           # parts aligned at a time
 BLOCK_BYTES = 2_000_000   # benchmark text searched for in one pass over the documents
 _FILTER_BITS = 22
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -48,35 +55,36 @@ def gram_codes(text: bytes) -> np.ndarray:
 
 
 @dataclass
-class PassageIndex:
-    """Passages of some benchmark items, and where each q-gram occurs in them."""
+class ItemIndex:
+    """Parts of some benchmark items, and where each q-gram occurs in them."""
 
-    items: np.ndarray       # benchmark item of each passage
-    passages: list[bytes]
+    items: np.ndarray       # benchmark item of each part
+    parts: list[bytes]
     codes: np.ndarray       # sorted distinct q-grams
     bounds: np.ndarray      # of each q-gram's entries
-    owners: np.ndarray      # passage and position of each entry
+    owners: np.ndarray      # part and position of each entry
     offsets: np.ndarray
 
     @classmethod
-    def build(cls, items: list[tuple[int, bytes]]) -> PassageIndex:
-        owners, passages = [], []
+    def build(cls, items: list[tuple[int, bytes]]) -> ItemIndex:
+        owners, parts = [], []
         for item, text in items:
             text = plain(text)
-            last = max(0, len(text) - PASSAGE)
-            for start in sorted({*range(0, last, PASSAGE // 2), last}) if len(text) >= Q else ():
+            last = max(0, len(text) - PART)
+            for start in sorted({*range(0, last, PART // 2), last}) if len(text) >= Q else ():
                 owners.append(item)
-                passages.append(text[start:start + PASSAGE])
-        grams = [gram_codes(p) for p in passages]
+                parts.append(text[start:start + PART])
+        grams = [gram_codes(p) for p in parts]
         every = np.concatenate([np.empty(0, np.uint64), *grams])
         order = np.argsort(every, kind="stable")
         codes, counts = np.unique(every, return_counts=True)
-        return cls(np.array(owners, np.int64), passages, codes, np.concatenate([[0], np.cumsum(counts)]),
+        return cls(np.array(owners, np.int64), parts, codes, np.concatenate([[0], np.cumsum(counts)]),
                    np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order],
                    np.concatenate([np.empty(0, np.int64), *(np.arange(len(g)) for g in grams)])[order])
 
-    def edits_allowed(self) -> np.ndarray:
-        return (EDITS_PER_PASSAGE * np.array([len(p) for p in self.passages])).astype(np.int64)
+    def least_quotes(self) -> np.ndarray:
+        """Bytes of each part that a quote has at least."""
+        return np.minimum(QUOTE, np.array([len(p) for p in self.parts], np.int64))
 
     def gram_filter(self) -> np.ndarray:
         """Which leading bits of a code occur, to pass over most of a text cheaply."""
@@ -85,30 +93,36 @@ class PassageIndex:
         return held
 
 
-def edit_distances(passages: list[bytes], text: bytes, diagonals: np.ndarray, width: int) -> np.ndarray:
-    """Least edits that turn each passage into some part of ``text`` within ``width`` diagonals from its own
-    first one.  Passages are aligned together, one row of their tables at a time."""
-    sizes = np.array([len(p) for p in passages])
-    rows = np.zeros((len(passages), sizes.max()), np.uint8)
-    for row, passage in zip(rows, passages, strict=True):
-        row[:len(passage)] = np.frombuffer(passage, np.uint8)
-    margin = width + int(sizes.max())
+def longest_quotes(parts: list[bytes], text: bytes, diagonals: np.ndarray) -> np.ndarray:
+    """For each part and each number of edits up to ``MOST_EDITS``, the most bytes in a row that ``text`` repeats with
+    so many edits, within ``2 * BAND`` diagonals from the part's own first one.
+
+    Parts are aligned together, one byte of each at a time.  Cell ``[part, e, c]`` has the longest quote with ``e`` edits
+    that ends on diagonal ``c + e``, so that a byte inserted in the text leads to the next ``e`` of the same ``c``.
+    """
+    sizes = np.array([len(p) for p in parts])
+    rows = np.zeros((len(parts), sizes.max()), np.uint8)
+    for row, part in zip(rows, parts, strict=True):
+        row[:len(part)] = np.frombuffer(part, np.uint8)
+    margin = PART + 3 * BAND
     padded = np.concatenate([np.zeros(margin, np.uint8), np.frombuffer(text, np.uint8), np.zeros(2 * margin, np.uint8)])
-    steps = np.arange(width)
-    places = diagonals[:, None] + margin + steps
-    cost = np.zeros((len(passages), width), np.int64)
-    result = np.zeros(len(passages), np.int64)
+    edits = np.arange(MOST_EDITS + 1)
+    places = diagonals[:, None, None] + margin + edits[:, None] + np.arange(-MOST_EDITS, 2 * BAND)
+    length = np.zeros(places.shape, np.int16)
+    longest = np.zeros_like(length)
     for i in range(rows.shape[1]):
-        skipped = np.pad(cost[:, 1:], ((0, 0), (0, 1)), constant_values=PASSAGE) + 1
-        cost = np.minimum(cost + (padded[places + i] != rows[:, i:i + 1]), skipped)
-        cost = np.minimum.accumulate(cost - steps, axis=1) + steps
-        ended = sizes == i + 1
-        result[ended] = cost[ended].min(axis=1)
-    return result
-
-
-def find_passages(text: bytes, index: PassageIndex, held: np.ndarray, allowed: np.ndarray) -> dict[int, int]:
-    """Benchmark items with a passage in ``text``, each with the fewest edits of its passages."""
+        more = length + np.int16(1)
+        length = more * (padded[places + i] == rows[:, i, None, None])
+        np.maximum(length[:, 1:, :-1], more[:, :-1, 1:], out=length[:, 1:, :-1])
+        np.maximum(length[:, 1:, :-2], more[:, :-1, 2:], out=length[:, 1:, :-2])
+        length = np.maximum.accumulate(length, axis=1)
+        length[sizes <= i] = 0
+        np.maximum(longest, length, out=longest)
+    return longest.max(axis=2)
+
+
+def find_quotes(text: bytes, index: ItemIndex, held: np.ndarray, least: np.ndarray) -> dict[int, int]:
+    """Benchmark items quoted in ``text``, each with the fewest edits of a quote."""
     text = plain(text)
     codes = gram_codes(text)
     places = np.flatnonzero(held[codes >> np.uint64(64 - _FILTER_BITS)])
@@ -120,36 +134,30 @@ def find_passages(text: bytes, index: PassageIndex, held: np.ndarray, allowed: n
     counts = index.bounds[entry + 1] - index.bounds[entry]
     entries = np.repeat(index.bounds[entry] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
     owners = index.owners[entries]
-    shift = np.repeat(places, counts) - index.offsets[entries] + PASSAGE
     # Bands are twice as wide as the edits spread and start at every half, so one holds all of a match.
-    half = allowed[owners] + 1
-    upper = shift // half
-    span = len(text) + 2 * PASSAGE
+    upper = (np.repeat(places, counts) - index.offsets[entries] + PART) // BAND
+    span = len(text) + 2 * PART
     keys, shared = np.unique(np.concatenate([owners * span + upper, owners * span + np.maximum(upper - 1, 0)]),
                              return_counts=True)
     owners, bands = keys // span, keys % span
-    sizes = np.array([len(index.passages[o]) for o in owners])
-    enough = shared >= np.maximum(1, sizes - Q + 1 - Q * allowed[owners])
+    enough = shared >= np.maximum(1, least[owners] - Q + 1 - Q * (least[owners] // BYTES_PER_EDIT))
     owners, bands = owners[enough], bands[enough]
-    if not len(owners):
-        return {}
-    half = allowed[owners] + 1
-    edge = int(allowed.max())
-    edits = edit_distances([index.passages[o] for o in owners], text, bands * half - PASSAGE - edge,
-                           2 * int(half.max()) + 2 * edge)
     found: dict[int, int] = {}
-    for owner, n in zip(owners.tolist(), edits.tolist(), strict=True):
-        if n <= allowed[owner]:
-            item = int(index.items[owner])
-            found[item] = min(n, found.get(item, n))
+    for start in range(0, len(owners), ALIGNED):
+        some = owners[start:start + ALIGNED]
+        longest = longest_quotes([index.parts[o] for o in some], text, bands[start:start + ALIGNED] * BAND - PART)
+        quoted = longest >= np.maximum(least[some][:, None], BYTES_PER_EDIT * np.arange(MOST_EDITS + 1))
+        for row in np.flatnonzero(quoted.any(axis=1)):
+            item, edits = int(index.items[some[row]]), int(quoted[row].argmax())
+            found[item] = min(edits, found.get(item, edits))
     return found
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Pairs of a document and a benchmark item of which it holds a passage.
+    """Pairs of a document and a benchmark item that it quotes.
 
-    Returns ``doc_id, text_hash, item_id, edits`` (the fewest edits among the item's passages).  Case, punctuation
-    and spacing are ignored.  A passage is a run of 128 bytes of an item, or the whole item if it is shorter, and may
+    Returns ``doc_id, text_hash, item_id, edits`` (the fewest edits of a quote).  Case, punctuation and spacing are
+    ignored.  A quote is any run of at least 64 bytes of an item, or the whole item if it is shorter, and may
     differ by 5 % of its length.  Documents with nothing in common are left out, as are null and empty texts, items
     shorter than a q-gram and items without an id.  Repeated rows of documents repeat in the result.
 
@@ -171,13 +179,13 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
 
 def _search(items: list[tuple[int, bytes]]):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = PassageIndex.build(items)
-        held, allowed = index.gram_filter(), index.edits_allowed()
+        index = ItemIndex.build(items)
+        held, least = index.gram_filter(), index.least_quotes()
         for batch in batches:
-            if not index.passages:
+            if not index.parts:
                 continue
             matches = [(row, item, edits) for row, text in enumerate(utf8_texts(batch.column("text")))
-                       for item, edits in find_passages(text, index, held, allowed).items()]
+                       for item, edits in find_quotes(text, index, held, least).items()]
             rows, found, edits = (pa.array([m[k] for m in matches], pa.int64()) for k in range(3))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(rows), batch.column("text_hash").take(rows), found, edits],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyfold.llm.automata import FormatAutomaton
 from tallyfold.llm.components import connected_components
 from tallyfold.llm.credentials import find_secrets
-from tallyfold.llm.decontamination import edit_distances, find_benchmark_passages
+from tallyfold.llm.decontamination import find_benchmark_passages, longest_quotes
 from tallyfold.llm.importance import largest, resample
 from tallyfold.llm.language_id import identify_languages, learn_profiles
 from tallyfold.llm.line_dedup import drop_repeated_lines
@@ -103,9 +103,30 @@ def test_benchmark_passages_are_found_with_few_edits(spark, odd, nothing):
     assert find_benchmark_passages(nothing, benchmark).count() == 0
 
 
+def test_quotes_from_within_long_items_are_found(spark):
+    """Quotes of every length from 64 bytes on start at odd places and have as many edits as they may."""
+    rng = np.random.default_rng(9)
+    items = ["".join(rng.choice(list("abcdefghij"), n)) for n in (90, 227, 300, 700)]
+    texts = []
+    for n in range(64, 89):
+        for item in items:
+            start = int(rng.integers(0, (len(item) - n) // 2)) * 2 + 1
+            quote = list(item[start:start + n])
+            for k, place in enumerate(rng.choice(np.arange(1, n - 1), n // 20, replace=False)):
+                quote[place] = ("", "x", quote[place] + "x")[k % 3]
+            texts.append(f"{made_up_text(rng)} {''.join(quote)} {made_up_text(rng)}")
+    texts += [f"{made_up_text(rng)} {item[33:83]} {made_up_text(rng)}" for item in items]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_benchmark_passages(documents(spark, texts), benchmark).collect()}
+    assert got == {(i, i % len(items)) for i in range(len(texts) - len(items))}
+
+
 def test_banded_alignment_counts_edits():
     text = b"xxxxthe quick brown fox"
-    assert edit_distances([b"the quick", b"the quack", b"thequick"], text, np.array([0, 0, 0]), 9).tolist() == [0, 1, 1]
+    parts = [b"the quick", b"the quack", b"thequick"]
+    longest = longest_quotes(parts, text, np.array([0, 0, 0]))
+    assert longest[:, :2].tolist() == [[9, 9], [6, 9], [5, 8]]
+    assert [row.index(len(part)) for row, part in zip(longest.tolist(), parts)] == [0, 1, 1]
 
 
 def test_quality_counts():
