@@ -161,7 +161,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     differ by 5 % of its length.  Documents with nothing in common are left out, as are null and empty texts, items
     shorter than a q-gram and items without an id.  Repeated rows of documents repeat in the result.
 
-    The benchmark is read in blocks of bounded size; each is sent to all tasks, which search whole documents.
+    The benchmark is read in blocks of about 2 MB; each is sent to all tasks, which search whole documents.  All texts
+    of an item are in the same block, so no pair is found twice for one row.
     """
     ship_package(documents.sparkSession)
     items = benchmark.select("item_id", "text").filter("item_id IS NOT NULL AND text IS NOT NULL").distinct()
@@ -170,11 +171,10 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     schema = "doc_id long, text_hash long, item_id long, edits long"
     found = []
     for block in range(blocks):
-        rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
         matches = texts.mapInArrow(_search([(r.item_id, r.text.encode()) for r in rows]), schema)
         found.append(matches if blocks == 1 else stored(matches))
-    every = reduce(DataFrame.unionByName, found)
-    return every if blocks == 1 else every.groupBy("doc_id", "text_hash", "item_id").agg(F.min("edits").alias("edits"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _search(items: list[tuple[int, bytes]]):

@@ -103,6 +103,17 @@ def test_benchmark_passages_are_found_with_few_edits(spark, odd, nothing):
     assert find_benchmark_passages(nothing, benchmark).count() == 0
 
 
+@pytest.mark.parametrize("block_bytes", [2_000_000, 200])
+def test_repeated_documents_repeat_for_any_size_of_benchmark(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr("tallyfold.llm.decontamination.BLOCK_BYTES", block_bytes)
+    rng = np.random.default_rng(10)
+    items = [made_up_text(rng, 20) for _ in range(6)]
+    benchmark = spark.createDataFrame([(i // 2, t) for i, t in enumerate(items)], "item_id long, text string")
+    table = documents(spark, [" and ".join(items[:4])])
+    got = find_benchmark_passages(table.union(table), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 0), (0, 0), (0, 1), (0, 1)]
+
+
 def test_quotes_from_within_long_items_are_found(spark):
     """Quotes of every length from 64 bytes on start at odd places and have as many edits as they may."""
     rng = np.random.default_rng(9)
