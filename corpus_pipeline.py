@@ -15,7 +15,7 @@ from tallyfold.llm.line_dedup import drop_repeated_lines
 from tallyfold.llm.near_duplicates import near_duplicates
 from tallyfold.llm.quality_rules import judge_quality
 from tallyfold.llm.storage import stored
-from tallyfold.llm.text import ASCII_BLANKS, same_row
+from tallyfold.llm.text import ASCII_BLANKS, ROW_KEYS, same_row, with_row_keys
 
 
 def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -37,8 +37,10 @@ def drop_shared_lines(spark: SparkSession, documents: DataFrame, base_dir: str)
 
 
 def keep_one_of_alike(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return _without(documents, near_duplicates(documents).filter("NOT kept").select("doc_id", "text_hash"))
+    """Keep one document of each group of near-duplicates, and one row of a repeated document."""
+    keyed = with_row_keys(documents.withColumn("text_hash", F.xxhash64("text")))
+    rejected = with_row_keys(near_duplicates(documents).filter("NOT kept")).select(*ROW_KEYS)
+    return keyed.join(rejected.hint("merge"), ROW_KEYS, "left_anti").dropDuplicates(ROW_KEYS).select(*documents.columns)
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm.components import connected_components
 from tallyfold.llm.storage import stored
-from tallyfold.llm.text import utf8_texts, window_hashes, word_hashes
+from tallyfold.llm.text import ROW_KEYS, utf8_texts, window_hashes, with_row_keys, word_hashes
 from tallyfold.session import ship_package
 
 # A pair at similarity 0.8 misses all 40 bands of six coordinates with a probability of about 5 in a million;
@@ -123,56 +123,57 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     Two documents are linked if the sets of their ``shingle_words``-word shingles (A-Z lower-cased) share at
     least ``percent`` % of their union.  Returns ``doc_id, text_hash, n_shingles, component_id, kept``: the smallest
-    ``doc_id`` reachable by links, and whether the document is that one.  A text with fewer words is
-    one shingle.  Null and empty texts have no shingles and stand alone.  Repeated rows get equal results.
-    A row with a null id joins the component of ids with the same shingles, or else stands alone with a null
-    component; it is kept only in the second case.
+    ``doc_id`` reachable by links, and whether the document is the one to keep of its component.  A text with fewer words
+    is one shingle.  Null and empty texts have no shingles and stand alone.  Repeated rows get equal results.
+    Rows with a null id are compared like all others; one of them is kept only if its component has no id, which is
+    then null.
 
     Exact copies are reduced to one before anything is compared.  Documents that share a band form clusters; each
     cluster is compared as a whole, in blocks of bounded size where it is large, and every block pair is a task.
     """
     sketches = stored(sketch(documents, shingle_words))
-    distinct = stored(sketches.filter("set_name IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_name")
-                           .agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "bands")).alias("first"))
-                           .select("set_name", "first.*"))
-    in_bands = distinct.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band"))
+    identity = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    distinct = stored(sketches.filter("set_name IS NOT NULL").groupBy("set_name")
+                           .agg(F.min(F.struct(identity.alias("identity"), "n_shingles", "bands")).alias("first"))
+                           .select(F.monotonically_increasing_id().alias("node"), "set_name", "first.*"))
+    in_bands = distinct.select("node", F.explode("bands").alias("band"))
     shared = (in_bands.groupBy("band").agg(F.min("node").alias("linked"), F.max("node").alias("last"))
               .filter("linked != last").drop("last"))
     clusters = connected_components(in_bands.join(shared, "band").select("node", "linked"))
     links = _confirmed_links(documents, distinct, clusters, shingle_words, percent)
-    components = connected_components(links).withColumnRenamed("node", "doc_id")
-    named = (distinct.select("set_name", "doc_id").join(components, "doc_id", "left")
-             .select("set_name", F.coalesce("component", "doc_id").alias("component")))
-    component = F.coalesce("component", "doc_id")
-    return (sketches.join(named, "set_name", "left")
-            .select("doc_id", "text_hash", "n_shingles", component.alias("component_id"),
-                    F.col("doc_id").eqNullSafe(component).alias("kept")))
+    named = stored(distinct.select("node", "set_name", "identity").join(connected_components(links), "node", "left")
+                           .select("set_name", "identity", F.coalesce("component", "node").alias("component")))
+    first = named.groupBy("component").agg(F.min("identity").alias("first"))
+    return (sketches.join(named.join(first, "component").select("set_name", "first"), "set_name", "left")
+            .select("doc_id", "text_hash", "n_shingles",
+                    F.when(F.col("set_name").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+                    (F.col("set_name").isNull() | (identity == F.col("first"))).alias("kept")))
 
 
 def _confirmed_links(documents: DataFrame, distinct: DataFrame, clusters: DataFrame, shingle_words: int,
                      percent: int) -> DataFrame:
     """Links ``node, linked`` that connect exactly the sets of a cluster that exact similarity connects."""
-    members = stored(clusters.withColumnRenamed("node", "doc_id")
-                          .join(distinct.select("doc_id", "text_hash", "n_shingles"), "doc_id"))
+    members = stored(clusters.join(distinct.select("node", "identity.doc_id", "identity.text_hash", "n_shingles"), "node"))
     sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("size"))
     tasks = 1 + (members.agg(F.sum("n_shingles")).first()[0] or 0) // GROUP_SHINGLES
     blocks = F.ceil(F.col("size") / GROUP_SHINGLES)
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     # Small clusters share tasks: their sets have nothing in common.  A block of a large one meets every other.
     placed = (members.join(sizes.withColumn("blocks", blocks), "component")
               .withColumn("large", F.when(F.col("blocks") > 1, F.col("component")))
               .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))))
               .withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("doc_id", "text_hash", "large", "task", F.least("block", "other").alias("low"),
+              .select("node", "doc_id", "text_hash", "large", "task", F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high")))
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
+        table = table.sort_by("node")
         sets = [shingle_set(t, shingle_words) for t in utf8_texts(table.column("text").combine_chunks())]
-        nodes = table.column("doc_id").to_numpy()
+        nodes = table.column("node").to_numpy()
         return pa.table({"node": nodes, "linked": nodes[linked_sets(sets, percent)]})
 
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    # The members grow with the documents, so the join is a shuffle at every size.
-    return (placed.hint("merge").join(texts, ["doc_id", "text_hash"]).groupBy("large", "task", "low", "high")
+    # The members grow with the documents, so the join is a shuffle at every size.  Repeated rows count once.
+    return (with_row_keys(placed).drop("doc_id").hint("merge").join(with_row_keys(texts).drop("doc_id"), ROW_KEYS)
+            .dropDuplicates([*ROW_KEYS, "low", "high"]).groupBy("large", "task", "low", "high")
             .applyInArrow(compare, "node long, linked long"))

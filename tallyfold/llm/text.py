@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASCII_BLANKS = " \t\n\x0b\x0c\r"
@@ -45,3 +45,14 @@ def held_out(doc_id: Column) -> Column:
 def same_row(left, right, doc_id: str = "doc_id", text_hash: str = "text_hash") -> Column:
     """Join condition on a document's identity: its id (which may be null) and a hash of its text."""
     return left[doc_id].eqNullSafe(right[doc_id]) & (left[text_hash] == right[text_hash])
+
+
+ROW_KEYS = ["known_id", "no_id", "text_hash"]
+
+
+def with_row_keys(table: DataFrame) -> DataFrame:
+    """Add ``ROW_KEYS``, a document's identity (``doc_id``, ``text_hash``) in columns that are never null.
+
+    A join on them and a removal of repeats by them share one shuffle.
+    """
+    return table.withColumns({"known_id": F.coalesce("doc_id", F.lit(0)), "no_id": F.col("doc_id").isNull()})

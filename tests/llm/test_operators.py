@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_alike
 from tallyfold.llm.automata import FormatAutomaton
 from tallyfold.llm.components import connected_components
 from tallyfold.llm.credentials import find_secrets
@@ -79,6 +80,17 @@ def test_near_duplicates_are_the_components_of_exact_similarity(spark, odd, noth
     assert near_duplicates(nothing).count() == 0
 
 
+def test_one_row_stays_of_alike_rows_without_ids_and_of_repeated_rows(spark):
+    rng = np.random.default_rng(11)
+    alone, shared, repeated, other = (made_up_text(rng) for _ in range(4))
+    rows = [(None, alone), (None, alone), (None, alone + " more"), (None, shared + " more"), (3, shared), (5, repeated), (5, repeated), (5, other)]
+    table = spark.createDataFrame([(i, t, "en", "a", "x", 7) for i, t in rows], SCHEMA)
+    found = near_duplicates(table).collect()
+    assert len(found) == len(rows) and {r.component_id for r in found if r.doc_id is None} == {None, 3}
+    left = [(r.doc_id, r.text) for r in keep_one_of_alike(spark, table, "").collect()]
+    assert len(left) == 4 and set(left) - {(None, alone), (None, alone + " more")} == {(3, shared), (5, repeated), (5, other)}
+
+
 def test_linked_sets_follow_chains():
     sets = [np.arange(i, i + 20, dtype=np.uint64) for i in (0, 2, 4, 100, 102, 300)]
     assert linked_sets(sets, 80).tolist() == [0, 0, 0, 3, 3, 5]
