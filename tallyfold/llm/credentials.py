@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import nsmallest
 
 import pyarrow as pa
 import xxhash
@@ -26,8 +27,7 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 _CLASSES = str.maketrans({**dict.fromkeys("0123456789", "0"), **dict.fromkeys("abcdef", "a"),
                           **dict.fromkeys("ghijklmnopqrstuvwxyz", "g"), **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "A")})
 _SYMBOLS = 10
-CREDENTIALS_PER_KIND = 500
-ORDINARY_SHARE = 64      # one in so many ordinary candidates may be learned from
+STRINGS_PER_KIND = 500
 LEAST_ODDS = 7.0         # log likelihood ratio; ordinary strings are about a thousand times more frequent
 
 
@@ -48,25 +48,35 @@ def other_candidates(text: str, spans: list[tuple[int, int, str]]) -> Iterator[t
             yield match.start(), match.end(), match[0]
 
 
-def learn_formats(documents: DataFrame) -> dict[str, list[str]]:
-    """Up to 500 distinct formats of each kind of credential, and of ordinary strings (kind ``format``).
+def strings_to_learn_from(documents: DataFrame) -> dict[str, list[str]]:
+    """Up to 500 distinct strings of each kind of credential, and ordinary ones (kind ``format``).
 
-    The credentials are those that the fixed patterns find anywhere in ``documents``; a hash chooses among them.
+    The credentials are those that the fixed patterns find anywhere in ``documents``, the ordinary strings all other
+    candidates.  Those with the smallest hashes are chosen, first within each task and then among all.
     """
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = {kind: {} for kind in KINDS}
         for batch in batches:
-            found = []
             for text in filter(None, batch.column("text").to_pylist()):
                 spans = known_spans(text)
-                found += [(kind, _ASSIGN.match(text, start)[2] if kind == "assign" else text[start:end])
-                          for start, end, kind in spans]
-                found += [("format", run) for _, _, run in other_candidates(text, spans)
-                          if xxhash.xxh3_64_intdigest(run) % ORDINARY_SHARE == 0]
-            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.string()) for k in range(2)], ["kind", "value"])
+                for start, end, kind in spans:
+                    value = _ASSIGN.match(text, start)[2] if kind == "assign" else text[start:end]
+                    chosen[kind][value] = _place(value)
+                chosen["format"].update((run, _place(run)) for _, _, run in other_candidates(text, spans))
+            chosen = {kind: dict(nsmallest(STRINGS_PER_KIND, values.items(), key=lambda v: v[::-1]))
+                      for kind, values in chosen.items()}
+        rows = [(kind, value, place) for kind, values in chosen.items() for value, place in values.items()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.string(), pa.int64()))],
+            ["kind", "value", "place"])
 
-    found = stored(documents.select("text").mapInArrow(collect, "kind string, value string").distinct())
-    return {kind: sorted(r.value.translate(_CLASSES) for r in found.filter(F.col("kind") == kind)
-                         .orderBy(F.xxhash64("value"), "value").limit(CREDENTIALS_PER_KIND).collect()) for kind in KINDS}
+    found = stored(documents.select("text").mapInArrow(collect, "kind string, value string, place long").distinct())
+    return {kind: sorted(r.value for r in found.filter(F.col("kind") == kind)
+                         .orderBy("place", "value").limit(STRINGS_PER_KIND).collect()) for kind in KINDS}
+
+
+def _place(string: str) -> int:
+    return xxhash.xxh3_64_intdigest(string) >> 1
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
@@ -74,27 +84,30 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
     Fixed patterns find assigned passwords and tokens, access keys and long hexadecimal numbers.  For each of these kinds
     an automaton learns the format; all other long strings whose format is far likelier under one of them than under
-    that of ordinary strings are added as kind ``format``.  Positions count characters and exclude the end; spans are in
+    that of ordinary strings are added as kind ``format``.  Ordinary strings are learned in two halves, and each string is
+    judged by the half that it does not belong to, so that a rare one does not vouch for itself in a small table.  Positions count characters and exclude the end; spans are in
     order of their start, then kind.  Null and empty texts have none.  Repeated rows stay.  Without any credential to learn
     from, only the patterns apply.
     """
     ship_package(documents.sparkSession)
-    formats = learn_formats(documents)
+    strings = strings_to_learn_from(documents)
+    halves = [[s for s in strings["format"] if _place(s) % 2 == half] for half in range(2)]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automata = {kind: FormatAutomaton(strings) for kind, strings in formats.items() if strings}
-        ordinary = automata.pop("format", None)
+        learned = lambda values: FormatAutomaton(sorted(v.translate(_CLASSES) for v in values))
+        automata = [learned(strings[kind]) for kind in KINDS[:3] if strings[kind]]
+        ordinary = [learned(half) for half in halves] if automata else []
 
         @lru_cache(200_000)
-        def like_a_secret(shape: str) -> bool:
-            usual = ordinary.log_likelihood(shape, _SYMBOLS)
-            return any(a.log_likelihood(shape, _SYMBOLS) - usual > LEAST_ODDS for a in automata.values())
+        def like_a_secret(shape: str, half: int) -> bool:
+            usual = ordinary[1 - half].log_likelihood(shape, _SYMBOLS)
+            return any(a.log_likelihood(shape, _SYMBOLS) - usual > LEAST_ODDS for a in automata)
 
         def spans(text: str | None) -> list[dict]:
             found = known_spans(text or "")
-            if ordinary and automata:
+            if automata:
                 found += [(start, end, "format") for start, end, run in other_candidates(text or "", found)
-                          if like_a_secret(run.translate(_CLASSES))]
+                          if like_a_secret(run.translate(_CLASSES), _place(run) % 2)]
             found.sort(key=lambda s: (s[0], KINDS.index(s[2])))
             return [{"kind": kind, "start": start, "end": end} for start, end, kind in found]
 

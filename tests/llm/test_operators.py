@@ -225,6 +225,17 @@ def test_secrets_by_pattern_and_by_format(spark, odd, nothing):
     assert find_secrets(odd).count() == odd.count() and find_secrets(nothing).count() == 0
 
 
+def test_secrets_are_found_by_format_in_a_small_table(spark):
+    """The credentials are made up for this test."""
+    rng = np.random.default_rng(12)
+    code = lambda letters, n: "".join(rng.choice(list(letters), n))
+    key = lambda: code(string.ascii_uppercase, 3) + code(string.digits, 4) + code(string.ascii_lowercase, 12)
+    texts = [f"token: {key()} end" for _ in range(40)] + [f"plain {key()} text"]
+    texts += [f"an {code(string.ascii_lowercase, 20)} ordinary" for _ in range(12)]
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in find_secrets(documents(spark, texts)).collect()}
+    assert got[40] == [("format", 6, 25)] and not any(got[i] for i in range(41, len(texts)))
+
+
 def test_automaton_prefers_its_own_format():
     automaton = FormatAutomaton(["A" * 4 + "0" * n for n in range(6, 12)] * 20)
     assert automaton.log_likelihood("AAAA0000000", 3) > automaton.log_likelihood("0000000AAAA", 3) + 10
