@@ -17,14 +17,14 @@ def _pairs(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every larger neighbour of a node at the smallest node next to it."""
     both = links.unionByName(links.select(F.col("linked").alias("node"), F.col("node").alias("linked")))
-    smallest = both.groupBy("node").agg(F.min("linked").alias("smallest"))
+    smallest = stored(both.groupBy("node").agg(F.min("linked").alias("smallest")))
     return _pairs(both.filter("linked > node").join(smallest, "node")
                   .select(F.col("linked").alias("node"), F.least("node", "smallest").alias("linked")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point a node and its smaller neighbours at the smallest of them."""
-    smallest = links.groupBy("node").agg(F.min("linked").alias("smallest"))
+    smallest = stored(links.groupBy("node").agg(F.min("linked").alias("smallest")))
     moved = links.join(smallest, "node").select(F.col("linked").alias("node"), F.col("smallest").alias("linked"))
     return _pairs(moved.unionByName(smallest.withColumnRenamed("smallest", "linked")))
 
@@ -35,7 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has columns ``node`` and ``linked``; links have no direction, may repeat and may join a node to
     itself.  Returns ``node, component`` for every node with a link to another one.  Alternates the
     large-star and small-star steps, which need a number of rounds logarithmic in the longest chain, and
-    stores the links after each round.
+    stores the links after each round.  The smallest neighbours are stored before they are joined, so that Spark can
+    divide the links of a node that very many others point to.
     """
     def state(df: DataFrame):
         return df.agg(F.count("*"), F.sum(F.xxhash64("node", "linked").cast("decimal(38,0)"))).first()

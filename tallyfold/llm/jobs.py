@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm.credentials import KINDS, find_secrets
 from tallyfold.llm.decontamination import find_benchmark_passages
+from tallyfold.llm.fingerprints import group_by_fingerprint
 from tallyfold.llm.importance import good_texts, resample
 from tallyfold.llm.language_id import identify_languages, learn_profiles
 from tallyfold.llm.line_dedup import drop_repeated_lines
@@ -77,6 +78,11 @@ def document_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicates(table(spark, base_dir, "documents"), shingle_words=4).drop("text_hash")
 
 
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint of every document, and its component among those with nearly the same one."""
+    return group_by_fingerprint(table(spark, base_dir, "documents"))
+
+
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document; the model learns from two thirds of the labelled ones."""
     documents = table(spark, base_dir, "documents")
