@@ -15,42 +15,41 @@ from tallyfold.llm.line_dedup import drop_repeated_lines
 from tallyfold.llm.near_duplicates import near_duplicates
 from tallyfold.llm.quality_rules import judge_quality
 from tallyfold.llm.storage import stored
-from tallyfold.llm.text import ASCII_BLANKS, ROW_KEYS, same_row, with_row_keys
-
-
-def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents that are not among ``rejected`` (``doc_id, text_hash``), which may be as many as the documents."""
-    keyed = documents.withColumn("text_hash", F.xxhash64("text"))
-    rejected = rejected.hint("merge")
-    return keyed.join(rejected, same_row(keyed, rejected), "left_anti").select(*documents.columns)
+from tallyfold.llm.text import ASCII_BLANKS, ROW_KEYS, without_rows
 
 
 def keep_good_quality(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return _without(documents, judge_quality(documents).filter("NOT kept").select("doc_id", "text_hash"))
+    """Drop documents that fail the quality rules, null and empty texts among them."""
+    rejected = judge_quality(documents).filter("NOT kept").select("doc_id", "text_hash")
+    return without_rows(documents, rejected).select("document.*")
 
 
 def drop_shared_lines(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """Drop lines that an earlier document has, and documents of which nothing else is left."""
-    kept = drop_repeated_lines(documents).withColumn("n_chars", F.length("text").cast("long"))
-    return kept.filter((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(ASCII_BLANKS)) != "")).select(*documents.columns)
+    """Drop lines that an earlier document has, and documents of which nothing else is left.
+
+    A null or empty text stays as an empty one."""
+    kept = drop_repeated_lines(documents.select("doc_id", "text", F.struct(*documents.columns).alias("document")))
+    kept = kept.filter((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(ASCII_BLANKS)) != ""))
+    rewritten = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*(rewritten.get(c, F.col("document")[c]).alias(c) for c in documents.columns))
 
 
 def keep_one_of_alike(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, and one row of a repeated document."""
-    keyed = with_row_keys(documents.withColumn("text_hash", F.xxhash64("text")))
-    rejected = with_row_keys(near_duplicates(documents).filter("NOT kept")).select(*ROW_KEYS)
-    return keyed.join(rejected.hint("merge"), ROW_KEYS, "left_anti").dropDuplicates(ROW_KEYS).select(*documents.columns)
+    """Keep one document of each group of near-duplicates, and one row of a repeated document.
+
+    Null and empty texts are alike to nothing."""
+    rejected = near_duplicates(documents).filter("NOT kept").select("doc_id", "text_hash")
+    return without_rows(documents, rejected).dropDuplicates(ROW_KEYS).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
+    """Drop documents that hold a benchmark passage; null and empty texts hold none."""
     found = find_benchmark_passages(documents, table(spark, base_dir, "benchmark"))
-    return _without(documents, found.select("doc_id", "text_hash"))
+    return without_rows(documents, found.select("doc_id", "text_hash")).select("document.*")
 
 
 def mix(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """Mix crawls, languages and sources to their target weights."""
+    """Mix crawls, languages and sources to their target weights; null and empty texts cost nothing."""
     return mix_documents(documents)
 
 

@@ -30,6 +30,8 @@ PART = 4 * QUOTE          # longer items are cut into half-overlapping parts
 MOST_EDITS = (2 * QUOTE - 1) // BYTES_PER_EDIT
 BAND = MOST_EDITS + 1     # diagonals that a quote can spread over
 ALIGNED = 1_000           # parts aligned at a time
+HITS = 1_000_000          # shared q-grams counted at a time
+NEARBY = 2 * QUOTE + MOST_EDITS   # bytes around a place that a quote there can reach
 BLOCK_BYTES = 2_000_000   # benchmark text searched for in one pass over the documents
 _FILTER_BITS = 22
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -54,6 +56,26 @@ def gram_codes(text: bytes) -> np.ndarray:
     return codes
 
 
+def byte_pairs(text: bytes) -> np.ndarray:
+    return np.ndarray(len(text) - 1, "<u2", text, strides=(1,))
+
+
+def first_of_alike(codes: np.ndarray) -> np.ndarray:
+    """Whether no earlier place of a text has the same surroundings, as far as a quote there can reach.
+
+    The first occurrence of any quote keeps all its q-grams, so the others need no search.
+    """
+    base = int(_ODD)
+    powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(codes) - 1, base, np.uint64)]))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(codes * powers)])
+    places = np.arange(len(codes))
+    ends, starts = np.minimum(places + NEARBY + 1, len(codes)), np.maximum(places - NEARBY, 0)
+    inverse = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(codes) - 1, pow(base, -1, 1 << 64), np.uint64)]))
+    first = np.zeros(len(codes), bool)
+    first[np.unique((sums[ends] - sums[starts]) * inverse, return_index=True)[1]] = True
+    return first
+
+
 @dataclass
 class ItemIndex:
     """Parts of some benchmark items, and where each q-gram occurs in them."""
@@ -62,8 +84,9 @@ class ItemIndex:
     parts: list[bytes]
     codes: np.ndarray       # sorted distinct q-grams
     bounds: np.ndarray      # of each q-gram's entries
-    owners: np.ndarray      # part and position of each entry
+    owners: np.ndarray      # part and position of each entry, by part
     offsets: np.ndarray
+    pairs: np.ndarray       # every two neighbouring bytes of each part
 
     @classmethod
     def build(cls, items: list[tuple[int, bytes]]) -> ItemIndex:
@@ -80,7 +103,17 @@ class ItemIndex:
         codes, counts = np.unique(every, return_counts=True)
         return cls(np.array(owners, np.int64), parts, codes, np.concatenate([[0], np.cumsum(counts)]),
                    np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order],
-                   np.concatenate([np.empty(0, np.int64), *(np.arange(len(g)) for g in grams)])[order])
+                   np.concatenate([np.empty(0, np.int64), *(np.arange(len(g)) for g in grams)])[order],
+                   np.array([byte_pairs(p.ljust(PART, b"\n")) for p in parts]).reshape(-1, PART - 1))
+
+    def owned_by(self, entry: np.ndarray, part: int) -> np.ndarray:
+        """Where the entries of some q-grams reach ``part`` or a later one."""
+        low, high = self.bounds[entry].copy(), self.bounds[entry + 1].copy()
+        while (low < high).any():
+            middle = np.minimum((low + high) // 2, len(self.owners) - 1)
+            before = (self.owners[middle] < part) & (low < high)
+            low, high = np.where(before, middle + 1, low), np.where(before, high, np.where(low < high, middle, high))
+        return low
 
     def least_quotes(self) -> np.ndarray:
         """Bytes of each part that a quote has at least."""
@@ -121,6 +154,45 @@ def longest_quotes(parts: list[bytes], text: bytes, diagonals: np.ndarray) -> np
     return longest.max(axis=2)
 
 
+def bands_with_quotes(index: ItemIndex, least: np.ndarray, codes: np.ndarray, places: np.ndarray, entry: np.ndarray):
+    """Parts and bands of diagonals that share enough q-grams for a quote, given where q-grams of items occur in a text.
+
+    A few parts at a time, so that memory does not grow with the occurrences of a phrase times the items that have it.
+    """
+    counts = index.bounds[entry + 1] - index.bounds[entry]
+    if counts.sum() > HITS:
+        first = first_of_alike(codes)[places]
+        places, entry, counts = places[first], entry[first], counts[first]
+    steps = min(len(index.parts), 1 + counts.sum() // HITS)
+    span = len(codes) + Q + 2 * PART
+    begin = index.bounds[entry]
+    for step in range(1, steps + 1):
+        end = index.bounds[entry + 1] if step == steps else index.owned_by(entry, step * len(index.parts) // steps)
+        counts = end - begin
+        entries = np.repeat(begin - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        begin, owners = end, index.owners[entries]
+        # Bands are twice as wide as the edits spread and start at every half, so one holds all of a match.
+        upper = (np.repeat(places, counts) - index.offsets[entries] + PART) // BAND
+        keys, shared = np.unique(np.concatenate([owners * span + upper, owners * span + np.maximum(upper - 1, 0)]),
+                                 return_counts=True)
+        owners, bands = keys // span, keys % span
+        enough = shared >= np.maximum(1, least[owners] - Q + 1 - Q * (least[owners] // BYTES_PER_EDIT))
+        yield owners[enough], bands[enough]
+
+
+def may_quote(pairs: np.ndarray, least: np.ndarray, text: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+    """Whether parts have a run of the least length in which all but two pairs of bytes for each edit are in the text, on
+    the diagonals of the band.  Most parts that share just a phrase with the text do not."""
+    places = diagonals[:, None] + PART + np.arange(PART - 1)
+    found = np.zeros(pairs.shape, bool)
+    for diagonal in range(2 * BAND):
+        found |= text[places + diagonal] == pairs
+    sums = np.concatenate([np.zeros((len(pairs), 1), np.int64), np.cumsum(found, axis=1)], axis=1)
+    ends = np.minimum(np.arange(PART) + least[:, None] - 1, PART - 1)
+    most = (np.take_along_axis(sums, ends, axis=1) - sums).max(axis=1)
+    return most >= least - 1 - 2 * np.where(least < QUOTE, least // BYTES_PER_EDIT, MOST_EDITS)
+
+
 def find_quotes(text: bytes, index: ItemIndex, held: np.ndarray, least: np.ndarray) -> dict[int, int]:
     """Benchmark items quoted in ``text``, each with the fewest edits of a quote."""
     text = plain(text)
@@ -131,25 +203,20 @@ def find_quotes(text: bytes, index: ItemIndex, held: np.ndarray, least: np.ndarr
     places, entry = places[known], entry[known]
     if not len(places):
         return {}
-    counts = index.bounds[entry + 1] - index.bounds[entry]
-    entries = np.repeat(index.bounds[entry] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    owners = index.owners[entries]
-    # Bands are twice as wide as the edits spread and start at every half, so one holds all of a match.
-    upper = (np.repeat(places, counts) - index.offsets[entries] + PART) // BAND
-    span = len(text) + 2 * PART
-    keys, shared = np.unique(np.concatenate([owners * span + upper, owners * span + np.maximum(upper - 1, 0)]),
-                             return_counts=True)
-    owners, bands = keys // span, keys % span
-    enough = shared >= np.maximum(1, least[owners] - Q + 1 - Q * (least[owners] // BYTES_PER_EDIT))
-    owners, bands = owners[enough], bands[enough]
+    padded = byte_pairs(b"\0" * PART + text + b"\0" * (3 * PART))
     found: dict[int, int] = {}
-    for start in range(0, len(owners), ALIGNED):
-        some = owners[start:start + ALIGNED]
-        longest = longest_quotes([index.parts[o] for o in some], text, bands[start:start + ALIGNED] * BAND - PART)
-        quoted = longest >= np.maximum(least[some][:, None], BYTES_PER_EDIT * np.arange(MOST_EDITS + 1))
-        for row in np.flatnonzero(quoted.any(axis=1)):
-            item, edits = int(index.items[some[row]]), int(quoted[row].argmax())
-            found[item] = min(edits, found.get(item, edits))
+    for owners, bands in bands_with_quotes(index, least, codes, places, entry):
+        for start in range(0, len(owners), ALIGNED):
+            some, diagonals = owners[start:start + ALIGNED], bands[start:start + ALIGNED] * BAND - PART
+            likely = may_quote(index.pairs[some], least[some], padded, diagonals)
+            some, diagonals = some[likely], diagonals[likely]
+            if not len(some):
+                continue
+            longest = longest_quotes([index.parts[o] for o in some], text, diagonals)
+            quoted = longest >= np.maximum(least[some][:, None], BYTES_PER_EDIT * np.arange(MOST_EDITS + 1))
+            for row in np.flatnonzero(quoted.any(axis=1)):
+                item, edits = int(index.items[some[row]]), int(quoted[row].argmax())
+                found[item] = min(edits, found.get(item, edits))
     return found
 
 

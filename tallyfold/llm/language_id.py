@@ -46,16 +46,18 @@ def most_frequent(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def learn_profiles(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, list[int]]:
     """Profile of every language in ``labelled`` (``text``, ``lang``).
 
-    About ``texts_per_language`` whole texts of each language are counted, chosen by a hash of the text.  Rows with a
-    null language or text are passed over.  The result has one list of at most 300 n-grams for each language.
+    About ``texts_per_language`` different whole texts of each language are counted, chosen by a hash of the text; a repeated
+    text counts once.  Rows with a null language or text are passed over.  The result has one list of at most 300 n-grams
+    for each language.
     """
     ship_package(labelled.sparkSession)
-    known = labelled.select("lang", "text").filter("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("text_hash"))
+    sizes = {r.lang: r.n for r in known.groupBy("lang").agg(F.approx_count_distinct("text_hash").alias("n")).collect()}
     if not sizes:
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n))))
-    sample = known.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    chosen = known.filter(F.pmod("text_hash", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    sample = chosen.dropDuplicates(["lang", "text_hash"]).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -70,18 +70,19 @@ def mix_sources(documents: DataFrame, levels: Mapping[str, Column], weights: Map
 
     ``levels`` names the tree's levels from the top and gives their value for a document; ``weights`` gives the weight of
     values at a level (1 unless given).  The result has ``share`` of all tokens (words), but for less than one document at
-    each leaf, and no document more than ``max_epochs`` times.  An ``epoch`` column of the input is replaced.
+    each leaf, and no document more than ``max_epochs`` times.  An ``epoch`` column of the input is replaced; all others
+    come through as they are.
 
     A null level is a value of its own (written as empty).  Texts without words cost nothing and come with every epoch
     of their leaf that is reached.  Repeated rows are taken together.  The order within a leaf depends on seed, id and text
     only.  Texts are never shuffled: rows are compared with the last one that their leaf takes.
     """
     names = [f"level_{name}" for name in levels]
-    keyed = documents.withColumns({
-        "mix_position": F.xxhash64(F.lit(seed), "doc_id", "text"),
-        **{column: F.coalesce(value.cast("string"), F.lit("")) for column, value in zip(names, levels.values(), strict=True)}})
+    keyed = documents.select(
+        F.struct(*documents.columns).alias("document"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("mix_position"),
+        *(F.coalesce(value.cast("string"), F.lit("")).alias(column) for column, value in zip(names, levels.values(), strict=True)))
     by_level = {f"level_{name}": given for name, given in weights.items()}
-    sized = stored(keyed.select(*names, "mix_position", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("tokens")))
+    sized = stored(keyed.select(*names, "mix_position", F.coalesce(F.regexp_count("document.text", F.lit(WORD)), F.lit(0)).alias("tokens")))
     leaves = stored(sized.groupBy(*names).agg(F.sum("tokens").alias("tokens")))
     budgets = leaf_budgets(leaves, names, by_level, share, max_epochs)
     full = F.coalesce(F.floor(F.try_divide("budget", "tokens")), F.lit(1))
@@ -104,5 +105,5 @@ def mix_sources(documents: DataFrame, levels: Mapping[str, Column], weights: Map
     ends = stored(budgets.join(last, names, "left").select(*names, "full_epochs", "last"))
     copies = F.col("full_epochs") + F.coalesce((F.col("mix_position") <= F.col("last")).cast("int"), F.lit(0))
     epochs = F.when(copies > 0, F.sequence(F.lit(1), copies.cast("int"))).otherwise(F.array().cast("array<int>"))
-    kept = [c for c in documents.columns if c != "epoch"]
+    kept = [F.col("document")[c].alias(c) for c in documents.columns if c != "epoch"]
     return keyed.join(ends, names).select(*kept, F.explode(epochs).alias("epoch"))

@@ -56,3 +56,15 @@ def with_row_keys(table: DataFrame) -> DataFrame:
     A join on them and a removal of repeats by them share one shuffle.
     """
     return table.withColumns({"known_id": F.coalesce("doc_id", F.lit(0)), "no_id": F.col("doc_id").isNull()})
+
+
+def whole_rows(documents: DataFrame) -> DataFrame:
+    """Each row as a struct ``document`` beside its ``ROW_KEYS``, so that columns of any name come through unchanged."""
+    return with_row_keys(documents.select(F.struct(*documents.columns).alias("document"), "doc_id", F.xxhash64("text").alias("text_hash"))
+                         ).drop("doc_id")
+
+
+def without_rows(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``documents`` that are not among ``rejected`` (``doc_id, text_hash``), which may be as many as the documents; in the form
+    of ``whole_rows``."""
+    return whole_rows(documents).join(with_row_keys(rejected).select(*ROW_KEYS).hint("merge"), ROW_KEYS, "left_anti")
