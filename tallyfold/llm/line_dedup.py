@@ -7,6 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.llm.storage import stored
 from tallyfold.llm.text import ASCII_BLANKS, same_row
 
 
@@ -32,18 +33,19 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 2, min_length
     an id also holds, and keep lines that only such rows hold.
 
     Only hashes of lines are shuffled to find the repeated ones; a line that a large share of all
-    documents holds is counted before the shuffle.
+    documents holds is counted before the shuffle, and the repeated ones are stored, so that Spark can divide the
+    documents of such a line when it joins them.
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     long_key = lambda key: F.when(F.length(key) >= min_length, F.md5(key))
     hashes = F.transform(lines, lambda line: long_key(line_key(line)))
     identity = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
-    repeated = (documents.select("doc_id", F.explode(F.array_distinct(hashes)).alias("line_hash"))
-                .filter("line_hash IS NOT NULL")
-                .groupBy("line_hash").agg(F.count("*").alias("n_documents"), F.min("doc_id").alias("first_doc_id"))
-                .filter(F.col("n_documents") >= min_documents)
-                .select("line_hash", "first_doc_id"))
+    repeated = stored(documents.select("doc_id", F.explode(F.array_distinct(hashes)).alias("line_hash"))
+                      .filter("line_hash IS NOT NULL")
+                      .groupBy("line_hash").agg(F.count("*").alias("n_documents"), F.min("doc_id").alias("first_doc_id"))
+                      .filter(F.col("n_documents") >= min_documents)
+                      .select("line_hash", "first_doc_id"))
     dropped = (documents.select(*identity, F.posexplode(hashes).alias("position", "line_hash"))
                .filter("line_hash IS NOT NULL")
                .join(repeated, "line_hash")

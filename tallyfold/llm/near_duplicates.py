@@ -137,13 +137,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
                            .agg(F.min(F.struct(identity.alias("identity"), "n_shingles", "bands")).alias("first"))
                            .select(F.monotonically_increasing_id().alias("node"), "set_name", "first.*"))
     in_bands = distinct.select("node", F.explode("bands").alias("band"))
-    shared = (in_bands.groupBy("band").agg(F.min("node").alias("linked"), F.max("node").alias("last"))
-              .filter("linked != last").drop("last"))
+    # Aggregates are stored before they are joined, so that Spark can divide the rows of a hot band, cluster or component.
+    shared = stored(in_bands.groupBy("band").agg(F.min("node").alias("linked"), F.max("node").alias("last"))
+                    .filter("linked != last").drop("last"))
     clusters = connected_components(in_bands.join(shared, "band").select("node", "linked"))
     links = _confirmed_links(documents, distinct, clusters, shingle_words, percent)
     named = stored(distinct.select("node", "set_name", "identity").join(connected_components(links), "node", "left")
                            .select("set_name", "identity", F.coalesce("component", "node").alias("component")))
-    first = named.groupBy("component").agg(F.min("identity").alias("first"))
+    first = stored(named.groupBy("component").agg(F.min("identity").alias("first")))
     return (sketches.join(named.join(first, "component").select("set_name", "first"), "set_name", "left")
             .select("doc_id", "text_hash", "n_shingles",
                     F.when(F.col("set_name").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
@@ -154,7 +155,7 @@ def _confirmed_links(documents: DataFrame, distinct: DataFrame, clusters: DataFr
                      percent: int) -> DataFrame:
     """Links ``node, linked`` that connect exactly the sets of a cluster that exact similarity connects."""
     members = stored(clusters.join(distinct.select("node", "identity.doc_id", "identity.text_hash", "n_shingles"), "node"))
-    sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("size"))
+    sizes = stored(members.groupBy("component").agg(F.sum("n_shingles").alias("size")))
     tasks = 1 + (members.agg(F.sum("n_shingles")).first()[0] or 0) // GROUP_SHINGLES
     blocks = F.ceil(F.col("size") / GROUP_SHINGLES)
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
