@@ -61,6 +61,7 @@ APARTMENT_LEGACY_RENAMES = {
     "NFA_Primary_Price": "NSA_Primary_Price", "CFA_Primary_Price": "NFA_Primary_Price",
     "NFA_Secondary_Price": "NSA_Secondary_Price", "CFA_Secondary_Price": "NFA_Secondary_Price",
 }
+APARTMENT_LEGACY_MARKS = ("Area_GFA_Max", "Area_GFA_Min")
 # Older product-mix sheets had a mix name in place of the product code.
 PRODUCT_MIX_LEGACY_RENAMES = {"Mix_Name": "Product_Code"}
 

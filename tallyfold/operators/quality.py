@@ -72,9 +72,18 @@ def check_template(rows: DataFrame, columns: Iterable[str], templates: Mapping[s
                .groupBy("_file").agg(F.max("_sector").alias("_sector"),
                                      *[F.max(F.col(c).isNotNull().cast("int")).alias(c) for c in columns]))
     headers = F.filter(F.array(*[F.when(F.col(c) == 1, F.lit(c)) for c in columns]), lambda x: x.isNotNull())
+    return compare_headers(present.select("_file", "_sector", headers.alias("headers")), templates, F.col("_sector"))
+
+
+def compare_headers(files: DataFrame, templates: Mapping[str, Iterable[str]], sector: Column) -> DataFrame:
+    """Compare the ``headers`` (names in sheet order) of every ``_file`` with its sector's template, by position.
+
+    One row per mismatching position, as in ``check_template``.  These are the names that the header row holds, so an empty
+    column is no mismatch, but two swapped ones are.
+    """
     template_map = F.create_map(*[x for s, t in templates.items() for x in (F.lit(s), F.array(*[F.lit(c) for c in t]))])
-    expected = F.coalesce(F.try_element_at(template_map, F.col("_sector")), F.array().cast("array<string>"))
-    both = present.select("_file", headers.alias("_actual"), expected.alias("_expected"))
+    expected = F.coalesce(F.try_element_at(template_map, sector), F.array().cast("array<string>"))
+    both = files.select("_file", F.col("headers").alias("_actual"), expected.alias("_expected"))
     width = F.greatest(F.size("_actual"), F.size("_expected"))
     positions = both.select("_file", "_actual", "_expected", F.explode(F.sequence(F.lit(1), F.greatest(width, F.lit(1)))).alias("position"))
     out = positions.select("_file", "position",
