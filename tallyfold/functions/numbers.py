@@ -44,17 +44,24 @@ def parse_int32(c) -> Column:
     return parse_int(c).try_cast("int")
 
 
+def _converted(c: Column, kind: str) -> Column:
+    """A value in another number type.  One that does not fit is an error, since a total must not lose it; NaN is null."""
+    value = c.try_cast(kind)
+    too_large = F.raise_error(F.concat(F.lit("beyond the range of audit totals: "), c.cast("string")))
+    return F.when(c.isNull() | value.isNotNull() | F.isnan(c.cast("double")), value).otherwise(too_large.cast(kind))
+
+
 def audit_number(c) -> Column:
-    """Audit form of a measure: null counts as 0, then truncated toward zero."""
-    return F.coalesce(_lit(c).try_cast("long"), F.lit(0).cast("long"))
+    """Audit form of a measure: null counts as 0, then truncated toward zero.  A value beyond the 64-bit range is an error."""
+    return F.coalesce(_converted(_lit(c), "long"), F.lit(0).cast("long"))
 
 
 def exact_sum(c) -> Column:
-    """Sum of a double column in exact decimal arithmetic (each value taken at its shortest
-    decimal rendering), so truncating the total does not depend on the order of addition."""
-    return F.sum(_lit(c).try_cast(AUDIT_DECIMAL))
+    """Sum of a double column in exact decimal arithmetic (each value taken at its shortest decimal rendering), so
+    truncating the total does not depend on the order of addition.  Values of 1e30 or more are an error."""
+    return F.sum(_converted(_lit(c), AUDIT_DECIMAL))
 
 
 def audit_total(c) -> Column:
-    """Exact sum, null counting 0, truncated toward zero, as bigint."""
-    return F.coalesce(exact_sum(c).try_cast("long"), F.lit(0).cast("long"))
+    """Exact sum, null counting 0, truncated toward zero, as bigint; a total beyond its range is an error."""
+    return audit_number(exact_sum(c))

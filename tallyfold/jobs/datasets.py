@@ -60,6 +60,18 @@ def load_fdi(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = N
     return datasets.load_fdi(new_run(spark, "load-fdi", warehouse), *tables)
 
 
+def load_macro(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Accepted macro indicators per city and period."""
+    tables = [_t(spark, base_dir, n) for n in ("macro_rows", "dictionary_entries")]
+    return datasets.load_macro(new_run(spark, "load-macro", warehouse), *tables)
+
+
+def load_market_commentary(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Accepted market commentary images per city and period."""
+    tables = [_t(spark, base_dir, n) for n in ("macro_rows", "dictionary_entries")]
+    return datasets.load_commentary(new_run(spark, "load-commentary", warehouse), *tables)
+
+
 def dictionary_translate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Investment industry and form translated through folded dictionaries."""
     return datasets.translate_fdi(_t(spark, base_dir, "fdi_rows"), _t(spark, base_dir, "dictionary_entries"))

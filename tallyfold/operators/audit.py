@@ -219,7 +219,7 @@ def approx_quantiles(df: DataFrame, groups: Sequence[str], value: str, accuracy:
 
 def dictionary_coverage(looked: DataFrame, checks: Iterable[tuple[str, str]]) -> DataFrame:
     """Per strict domain: distinct values seen, how many the dictionary maps, unmapped rows and
-    the mapped share."""
+    the mapped share (null where only null was seen)."""
     parts = F.array(*[F.struct(F.lit(domain).alias("domain"), F.col(f"{col}__key").alias("k"),
                                F.col(f"{col}__ok").alias("ok")) for col, domain in checks])
     x = looked.select(F.explode(parts).alias("s")).select("s.*")
@@ -229,7 +229,7 @@ def dictionary_coverage(looked: DataFrame, checks: Iterable[tuple[str, str]]) ->
         F.count(F.when(~F.col("ok"), F.lit(1))).alias("n_rows_unmapped"))
     return g.select("domain", F.col("n_values").cast("long"), F.col("n_mapped").cast("long"),
                     F.col("n_rows_unmapped").cast("long"),
-                    (F.col("n_mapped") / F.col("n_values")).cast("double").alias("share_mapped"))
+                    F.try_divide("n_mapped", "n_values").cast("double").alias("share_mapped"))
 
 
 def audit_log_from_facts(facts: DataFrame) -> DataFrame:

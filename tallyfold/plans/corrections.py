@@ -16,7 +16,7 @@ from ..operators import cleaning, dimensions
 from ..operators.dictionaries import Dictionary, strict_lookups
 from ..operators.versions import latest_version
 from ..session import staged
-from ..sources.file_names import file_sector, stem
+from ..sources.file_names import expand_sector, file_sector, stem
 from ..sources.sinks import LoadRun, stamp
 from .keys import known_members
 from .main_sector import NK, natural_key_columns
@@ -34,17 +34,17 @@ FACT_COLUMNS = (
 
 
 def prepare_patches(patches: DataFrame, entries: DataFrame) -> DataFrame:
-    """Patch profile cleaning, folding, strict city and district, the file's sector and the
-    period as int."""
+    """Patch profile cleaning, folding, strict city and district, and the period as int.  ``Sector`` is that of the
+    file, which says what the patch may touch; the row's own cell becomes ``_key_sector``, part of its natural key."""
     x = cleaning.clean_cells(patches, zero_is_null=False, comma_free=PATCHABLE_MEASURES)
     x = cleaning.fold_columns(x, PATCH_FOLDED)
-    x = x.withColumn("Sector", file_sector(F.col("_file"))).withColumn("File_Name", stem("_file"))
+    x = x.withColumns({"_key_sector": expand_sector(F.col("Sector")), "Sector": file_sector(F.col("_file")), "File_Name": stem("_file")})
     x = strict_lookups(Dictionary(entries), x, PATCH_STRICT)
     return x.withColumn("_period", parse_int32(F.col("Date_Key")))
 
 
 def keyed_patches(prepared: DataFrame, dim: DataFrame) -> DataFrame:
-    return dimensions.attach_keys(prepared, natural_key_columns(), known_members(dim), NK)
+    return dimensions.attach_keys(prepared, natural_key_columns(sector="_key_sector"), known_members(dim), NK)
 
 
 def orphans(keyed: DataFrame, current: DataFrame) -> DataFrame:

@@ -14,14 +14,14 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import date_key, match_key, parse_int32, parse_iso_date
+from ..functions import date_key, match_key, null_tokens, parse_int32, parse_iso_date, squish
 from ..operators import audit, cleaning, dimensions, quality
 from ..operators.dictionaries import Dictionary, strict_lookups
 from ..session import staged
-from ..sources.file_names import expand_sector, file_date_key, file_sector, stem
+from ..sources.file_names import expand_sector, file_date_key, file_sector, first_token, stem
 from ..sources.sinks import LoadRun
 from .main_sector import NK
-from .specs import FDI, PARK, PRODUCT_MIX, TENANT, DatasetSpec, Lookup
+from .specs import COMMENTARY, FDI, MACRO, PARK, PRODUCT_MIX, TENANT, DatasetSpec, Lookup
 
 
 def repeated_keys(rows: DataFrame, key: str, scope) -> DataFrame:
@@ -46,6 +46,14 @@ class DatasetBatch:
     def data_columns(self) -> list[str]:
         return cleaning.data_columns(self.rows)
 
+    @cached_property
+    def lookups(self) -> list[Lookup]:
+        """The dataset's lookups, without those in domains that the dictionary does not keep."""
+        if not any(lk.if_kept for lk in self.spec.lookups):
+            return list(self.spec.lookups)
+        kept = {r.domain for r in self.dictionary.entries.select("domain").distinct().collect()}
+        return [lk for lk in self.spec.lookups if not lk.if_kept or lk.domain in kept]
+
     @cached_property
     def non_blank(self) -> DataFrame:
         return cleaning.drop_blank_rows(self.rows, self.data_columns) if self.drop_blank else self.rows
@@ -56,12 +64,13 @@ class DatasetBatch:
         x = self.non_blank.withColumn("_raw_Date_Key", F.col("Date_Key"))
         if self.fill_project_name:
             x = cleaning.fill_from_column(x, "Project_Name", "Sub_Project_Name")
-        x = cleaning.clean_cells(x, columns=self.data_columns)
+        x = cleaning.clean_cells(x, columns=[c for c in self.data_columns if c not in self.spec.links])
+        x = x.withColumns({c: null_tokens(squish(F.col(c))) for c in self.spec.links})
         x = cleaning.fold_columns(x, self.spec.folded)
         for col, value in self.spec.defaults.items():
             x = x.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
         x = x.withColumn("File_Name", stem("_file"))
-        for lk in self.spec.lookups:
+        for lk in self.lookups:
             x = self._lookup(x, lk)
         return staged(x, f"{self.spec.name}-rows")
 
@@ -72,11 +81,11 @@ class DatasetBatch:
                                       fold_raw=lk.fold_raw, matched_flag=flag, key_col=key)
 
     def missing(self) -> DataFrame:
-        return quality.missing_values(self.looked, [(lk.column, lk.domain) for lk in self.spec.lookups if lk.strict])
+        return quality.missing_values(self.looked, [(lk.column, lk.domain) for lk in self.lookups if lk.strict])
 
-    def gate(self, extra: dict[str, DataFrame] | None = None) -> DataFrame:
-        """Per file: repeated keys (if the dataset has any), missing values and ``extra`` violations."""
-        violations = {"n_missing": self.missing(), **(extra or {})}
+    def gate(self, missing: DataFrame, extra: dict[str, DataFrame] | None = None) -> DataFrame:
+        """Per file: repeated keys (if the dataset has any), ``missing`` values and ``extra`` violations."""
+        violations = {"n_missing": missing, **(extra or {})}
         if self.spec.duplicate_key:
             violations["n_repeated_keys"] = repeated_keys(self.non_blank, self.spec.duplicate_key[0],
                                                           self.spec.duplicate_scope)
@@ -92,8 +101,8 @@ class DatasetBatch:
 
     def accepted(self, run: LoadRun, extra: dict[str, DataFrame] | None = None) -> DataFrame:
         """Mapped rows of accepted files; publishes the verdicts and the missing values."""
-        run.publish(f"{self.spec.name}_missing_values", self.missing())
-        files = run.publish(f"{self.spec.name}_files", self.gate(extra))
+        missing = run.publish(f"{self.spec.name}_missing_values", self.missing())
+        files = run.publish(f"{self.spec.name}_files", self.gate(missing, extra))
         return self.looked.join(files.filter("status = 'accepted'"), "File_Name", "left_semi")
 
     def append(self, run: LoadRun, accepted: DataFrame, columns, manifest: DataFrame | None = None) -> DataFrame:
@@ -222,6 +231,21 @@ def load_keyless(run: LoadRun, spec: DatasetSpec, rows: DataFrame, entries: Data
     return batch.append(run, batch.accepted(run), columns)
 
 
+def load_macro(run: LoadRun, rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Append the macro indicators of accepted ``MACRO_`` files."""
+    indicators = rows.filter(first_token(F.col("_file")) == "MACRO")
+    return load_keyless(run, MACRO, indicators.select("_file", "_row", "Date_Key", *MACRO.text_columns, *MACRO.double_columns), entries)
+
+
+def load_commentary(run: LoadRun, rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Append the commentary images of accepted ``COMMENTARY_`` files.  Their period is the date in the file name."""
+    images = cleaning.drop_blank_rows(rows.filter(first_token(F.col("_file")) == "COMMENTARY"))
+    period = file_date_key(F.col("_file")).cast("string")
+    batch = DatasetBatch(COMMENTARY, images.select("_file", "_row", period.alias("Date_Key"), *COMMENTARY.text_columns), entries,
+                         drop_blank=False)
+    return batch.append(run, batch.accepted(run), ["Date_Key", *COMMENTARY.text_columns, "File_Name", "Import_Date"])
+
+
 def union_by_name(frames: dict[str, DataFrame]) -> DataFrame:
     """Stack frames by column name (never by position), absent columns null, tagged by source."""
     tagged = [df.withColumn("source", F.lit(name)) for name, df in frames.items()]

@@ -136,9 +136,10 @@ class MainSectorBatch:
     def files(self) -> DataFrame:
         return self.rows.select(stem("_file").alias("File_Name")).distinct()
 
-    def gate(self) -> DataFrame:
-        dups = self.duplicates().select(stem("_file").alias("File_Name"))
-        violations = {"n_duplicates": dups, "n_missing": self.missing()}
+    def gate(self, duplicates: DataFrame | None = None, missing: DataFrame | None = None) -> DataFrame:
+        """Status of each file.  Reports that are already stored are read instead of made again."""
+        dups = (duplicates or self.duplicates()).select(stem("_file").alias("File_Name"))
+        violations = {"n_duplicates": dups, "n_missing": missing or self.missing()}
         if self.history:
             violations["n_invalid_periods"] = self.invalid_periods()
         return quality.gate(self.files(), violations)

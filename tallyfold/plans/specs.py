@@ -117,7 +117,8 @@ ROUTE_BY_SECTOR = {s: s.lower() for s in MAIN_SECTORS}
 @dataclass(frozen=True)
 class Lookup:
     """A dictionary lookup of one column: ``domain`` entries, optionally scoped by ``scope``
-    (a literal sector, or ``"row"`` for the row's own sector)."""
+    (a literal sector, or ``"row"`` for the row's own sector).  An ``if_kept`` lookup is done only if the dictionary has
+    entries of its domain."""
 
     column: str
     domain: str
@@ -125,16 +126,18 @@ class Lookup:
     strict: bool = True
     last_wins: bool = False
     fold_raw: bool = False
+    if_kept: bool = False
 
 
 @dataclass(frozen=True)
 class DatasetSpec:
-    """Declarative description of one submission dataset."""
+    """Declarative description of one submission dataset.  ``links`` are text columns that keep their case and accents."""
 
     name: str
     text_columns: tuple[str, ...]
     double_columns: tuple[str, ...] = ()
     folded: tuple[str, ...] = ()
+    links: tuple[str, ...] = ()
     defaults: dict = field(default_factory=dict)
     lookups: tuple[Lookup, ...] = ()
     duplicate_key: tuple[str, ...] = ()
@@ -216,18 +219,30 @@ FDI = DatasetSpec(
 
 MACRO = DatasetSpec(
     name="macro",
-    text_columns=("City", "District", "Indicator", "Attribute_lv1", "Attribute_lv2", "Indicator_Unit", "Source"),
-    double_columns=("Value",),
+    text_columns=("City", "District", "Indicator", "Attribute_lv1", "Attribute_lv2", "Indicator_Unit", "Source", "Input_Date"),
+    double_columns=("value",),
     folded=("City", "District", "Indicator"),
-    lookups=(Lookup("City", "City"),),
+    lookups=(Lookup("City", "City"), Lookup("Indicator", "Indicator", if_kept=True)),
     count_column="Indicator",
 )
 
+COMMENTARY = DatasetSpec(
+    name="market_commentary",
+    text_columns=("City", "Commentary_Image"),
+    folded=("City",),
+    links=("Commentary_Image",),
+    lookups=(Lookup("City", "City"),),
+    count_column="City",
+)
+
 INFRASTRUCTURE = DatasetSpec(
     name="infrastructure",
     text_columns=("Infratructure_Project", "City", "District", "Region", "Infrastructure_Level_1",
                   "Infrastructure_Level_2", "Source_Link"),
     folded=("Infratructure_Project", "City", "District"),
-    lookups=(Lookup("City", "City"), Lookup("District", "District")),
+    links=("Source_Link",),
+    lookups=(Lookup("City", "City"), Lookup("District", "District"),
+             Lookup("Infrastructure_Level_1", "Infrastructure_Level_1", if_kept=True),
+             Lookup("Infrastructure_Level_2", "Infrastructure_Level_2", if_kept=True)),
     count_column="Infratructure_Project",
 )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import exact_sum
+from ..functions import audit_number, exact_sum
 from ..operators import news
 from ..operators.audit import TOTAL_KEYS, _sectors_auditing
 from ..plans.main_sector import before_lookups, conform, with_lookups
@@ -41,8 +41,7 @@ def finish_totals(snapshot: DataFrame) -> DataFrame:
     """Exact sums to audit totals: null counts 0, truncated; measures the sector does not audit are null."""
     out = [F.col(k) for k in TOTAL_KEYS] + [F.col("Num_Record").cast("long").alias("Num_Record")]
     for m in AUDIT_COLUMNS:
-        total = F.coalesce(F.col(f"_sum_{m}").try_cast("long"), F.lit(0).cast("long"))
-        out.append(F.when(F.col("Sector").isin(*_sectors_auditing(m)), total).cast("long").alias(m))
+        out.append(F.when(F.col("Sector").isin(*_sectors_auditing(m)), audit_number(F.col(f"_sum_{m}"))).cast("long").alias(m))
     return snapshot.select(*out)
 
 
