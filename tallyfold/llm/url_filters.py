@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.llm.storage import stored
+
 
 class Rule(NamedTuple):
     """``verdict`` for a host with all its subdomains, where the path starts with ``path``."""
@@ -96,12 +98,13 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = CRA
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     keyed = parts.withColumn("url", canonical_url(F.col("host"), F.col("path")))
-    probed = (keyed.withColumn("block", _block("url", blocks))
-              .join(bloom_filter(listed, blocks), "block", "left")
-              .withColumn("possible", F.coalesce(F.col("word").bitwiseAND(_bits("url")) == _bits("url"), F.lit(False))
-                          & F.col("url").isNotNull()))
+    # Pages without an address need no join, where they would all meet in one block.
+    probed = (keyed.filter("url IS NOT NULL").withColumn("block", _block("url", blocks))
+              .join(stored(bloom_filter(listed, blocks)), "block", "left")
+              .withColumn("possible", F.coalesce(F.col("word").bitwiseAND(_bits("url")) == _bits("url"), F.lit(False))))
     columns = ["page_id", "host", "path"]
-    cleared = probed.filter("NOT possible").select(*columns, F.lit(False).alias("listed"))
+    cleared = (probed.filter("NOT possible").select(*columns).unionByName(keyed.filter("url IS NULL").select(*columns))
+               .withColumn("listed", F.lit(False)))
     hits = (probed.filter("possible").select(*columns, "url")
             .join(listed.withColumn("listed", F.lit(True)), "url", "left")
             .select(*columns, F.coalesce("listed", F.lit(False)).alias("listed")))
