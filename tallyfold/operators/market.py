@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import int_key_date
-from ..plans.specs import PRICE_MEASURE, SUPPLY_MEASURE
+from ..functions import int_key_date, match_key
+from ..plans.specs import DEFAULT_DEVELOPER, PRICE_MEASURE, SUPPLY_MEASURE
 from .audit import per_sector
 
 EARTH_RADIUS_KM = 6371.0
@@ -63,6 +63,24 @@ def dropped_projects(snapshot: DataFrame) -> DataFrame:
         "Project_Key", "Sector", "Project_City_Name", "Sub_Project_Name", *year_and_quarter("_missed"))
 
 
+def developer_share(snapshot: DataFrame, dim: DataFrame) -> DataFrame:
+    """Number of projects, supply and share of the supply per developer of each sector, city and quarter.
+
+    Developers are those registered with the project, whatever the case of their names.  Projects without a known one form a
+    group of their own, so that the shares of a market add up to 1; without a supply figure they drop out.
+    """
+    supplied = snapshot.withColumn("supply", per_sector(F.col("Sector"), SUPPLY_MEASURE).cast("double"))
+    reports = last_report_per_quarter(supplied, ["Sector", "Project_City_Name", "supply"]).filter("supply IS NOT NULL")
+    name = match_key("Developer")
+    developers = dim.select("Project_Key", F.when(~name.isin("", DEFAULT_DEVELOPER.lower()), name).alias("Developer"))
+    market = ["Sector", "Project_City_Name", "_quarter"]
+    held = (reports.join(developers, "Project_Key", "left").groupBy(*market, "Developer")
+            .agg(F.count(F.lit(1)).alias("n_projects"), F.sum("supply").alias("supply")))
+    whole = F.sum("supply").over(Window.partitionBy(*market))
+    return held.withColumn("share", F.try_divide("supply", whole)).select(
+        "Sector", "Project_City_Name", *year_and_quarter("_quarter"), "Developer", "n_projects", "supply", "share")
+
+
 def measure_revisions(facts: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Every measure that differs between one stored version of a file's project and period and the next
     version that has them, with both values."""

@@ -64,6 +64,13 @@ SOLD_MEASURE = {
     "SERVICED_APARTMENT": "Leased_Units", "APARTMENT": "Total_Sold_Units", "VLTH": "Total_Sold_Units",
 }
 
+# Measures that are part of another one and cannot exceed it.
+PARTS_OF_WHOLES = (
+    ("Leased_Area", "NLA"), ("Leased_Area_End_Of_Q", "NLA"), ("Vacant_Area", "NLA"), ("NLA", "GFA"),
+    ("Leased_Rooms", "Total_Supply"), ("Leased_Units", "Total_Supply"),
+    ("Total_Sold_Units", "Total_Launched_Units"), ("Available_Units", "Total_Launched_Units"),
+)
+
 # Rent or price that describes a sector's market; hotels report none.
 PRICE_MEASURE = {
     "RETAIL": "Avg_Gross_Rent", "OFFICE": "Avg_Gross_Rent", "SERVICED_APARTMENT": "Avg_Rent",
