@@ -3,13 +3,16 @@ items of arriving listing pages.
 
 Both queries keep their state in Spark's state store under a checkpoint folder, so a stop
 and restart neither skips nor repeats input: the file source records which files each
-micro-batch read, and the aggregation state is restored from the checkpoint.  Results are
-written in complete mode through ``foreachBatch``; each batch replaces the published
-snapshot, so rewriting a batch after a failure is harmless.
+micro-batch read, and the aggregation state is restored from the checkpoint.  Every
+micro-batch publishes only the groups it changed, with one rename; readers take the newest
+state of each group.  So the work of a batch follows what arrived, readers always find whole
+results, and a batch repeated after a failure changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +24,30 @@ from ..operators.dictionaries import Dictionary
 from ..plans.specs import AUDIT_COLUMNS
 from ..sources.file_names import stem
 from ..sources.html_listing import extract_listing
+from ..sources.sinks import Warehouse, path_exists
+
+
+CHANGES = "changes"
 
 
-def _snapshot_writer(path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+def _run(groups: DataFrame, keys: Sequence[str], checkpoint: str, output: str) -> DataFrame:
+    """Process all available input of the streaming aggregate ``groups`` and return the current state of every group.
+
+    ``output`` holds the changes of one stream only, so a new checkpoint needs a new output.
+    """
+    spark = groups.sparkSession
+    results = Warehouse(spark, output)
+    if path_exists(spark, results.table_dir(CHANGES)) and not path_exists(spark, checkpoint):
+        raise ValueError(f"{output} holds the results of another stream")
+    query = (groups.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+             .foreachBatch(lambda changed, number: results.append(CHANGES, changed, str(number)))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    folder = results.table_dir(CHANGES)
+    changes = spark.read.option("basePath", folder).parquet(folder)
+    values = [c for c in groups.columns if c not in keys]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_newest"))
+    return newest.select(*keys, "_newest.*")
 
 
 def running_totals(rows: DataFrame, entries: DataFrame) -> DataFrame:
@@ -61,12 +82,7 @@ def run_submission_totals(spark: SparkSession, folder: str, pattern: str, entrie
     the current totals.  Rerunning with the same ``checkpoint`` continues where the last run
     ended: files already read are not read again, and new files update their groups."""
     stream = _file_stream(spark, folder, pattern, files_per_trigger)
-    query = (running_totals(stream, entries).writeStream.outputMode("complete")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(_snapshot_writer(output))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return finish_totals(spark.read.parquet(output))
+    return finish_totals(_run(running_totals(stream, entries), TOTAL_KEYS, checkpoint, output))
 
 
 ITEM_COLUMNS = ("page_id", "position", "topic", "title", "link", "summary", "time_text")
@@ -80,9 +96,4 @@ def run_news_items(spark: SparkSession, folder: str, pattern: str, checkpoint: s
     items = news.drop_ad_links(extract_listing(pages, keep=("fetched_at",))).withColumnRenamed("fetched_at", "_fetched_at")
     firsts = items.groupBy("link").agg(
         F.min_by(F.struct(*ITEM_COLUMNS), F.struct("_fetched_at", "page_id", "position")).alias("_first"))
-    query = (firsts.writeStream.outputMode("complete")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(_snapshot_writer(output))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(output).select("_first.*")
+    return _run(firsts, ["link"], checkpoint, output).select("_first.*")

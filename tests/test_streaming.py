@@ -4,6 +4,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyfold.jobs import checks
@@ -36,6 +37,23 @@ def test_totals_survive_a_restart(spark, sf0001):
     assert Counter(tuple(r) for r in after.collect()) == want
     assert Counter(tuple(r) for r in again.collect()) == want
 
+    # A delivery publishes the totals of its own files, not all totals again.
+    published = spark.read.parquet(os.path.join(output, "changes"))
+    assert published.count() == len(want)
+    with pytest.raises(ValueError):
+        intake.run_submission_totals(spark, inbox, "*.parquet", entries, checkpoint + "-new", output)
+
+
+def test_later_deliveries_change_groups_that_exist(spark, tmp_path):
+    inbox, checkpoint, output = (str(tmp_path / n) for n in ("inbox", "checkpoint", "output"))
+    for number, minute in enumerate((5, 3, 9)):
+        page = f'<ul><li class="news-item"><a href="/same">seen at {minute}</a></li><li class="news-item"><a href="/{number}">x</a></li></ul>'
+        pages = spark.createDataFrame([(number, "https://news.example/a/", page)], "page_id long, url string, html string")
+        pages.withColumn("fetched_at", F.lit(f"2023-01-01 10:0{minute}:00").cast("timestamp")).coalesce(1).write.mode("append").parquet(inbox)
+        items = intake.run_news_items(spark, inbox, "*.parquet", checkpoint, output).collect()
+        assert len(items) == number + 2
+        assert {r.title for r in items if r.link.endswith("/same")} == {f"seen at {5 if number == 0 else 3}"}
+
 
 def test_news_stream_equals_batch_dedupe(spark, sf001):
     from tallyfold.jobs import news
