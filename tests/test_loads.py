@@ -10,8 +10,10 @@ from tallyfold.jobs import datasets as dataset_jobs
 from tallyfold.jobs import loads
 from tallyfold.operators import cleaning
 from tallyfold.plans import datasets
+from tallyfold.plans.loading import MainSectorLoad
 from tallyfold.plans.specs import FDI, PARK, PRODUCT_MIX, TENANT
 from tallyfold.sources.sinks import LoadRun, Warehouse
+from tallyfold.sources.tables import Tables
 
 RUN_TS = "2023-10-02 09:00:00"
 
@@ -137,3 +139,11 @@ def test_old_apartment_headers_move_together(spark):
     old = spark.createDataFrame([(1, 2, 3)], "Area_NFA_Max int, Area_GFA_Max int, CFA_Primary_Price int")
     new = cleaning.rename_legacy_columns(old, cleaning.APARTMENT_LEGACY_RENAMES, trigger_prefix="Area_GFA")
     assert new.first().asDict() == {"Area_NSA_Max": 1, "Area_NFA_Max": 2, "NFA_Primary_Price": 3}
+
+
+def test_rerun_does_not_clean_rows_again(spark, sf0001, run):
+    t = Tables(spark, sf0001)
+    load = lambda rows: MainSectorLoad(rows, t.submission_files, t.dictionary_entries, t.project_dim)
+    first = load(t.sector_rows).accepted(run).count()
+    unreadable = t.sector_rows.withColumn("Developer", F.raise_error(F.lit("cleaned again")).cast("string"))
+    assert load(unreadable).accepted(run).agg(F.count("Developer")).first()[0] == first
