@@ -77,3 +77,12 @@ def test_cities_named_in_titles(spark):
     out = city_coverage(spark.createDataFrame(items, "page_id long, position int, title string, time_text string"), cities)
     got = {(r.City, r.Month): (r.n_items, pytest.approx(r.share)) for r in out.collect()}
     assert got == {("Ha Noi", 3): (1, 1 / 6), ("Ho Chi Minh", 3): (2, 1 / 3), ("Star", 3): (1, 1 / 6), ("Slash", 3): (1, 1 / 6), ("Ha Noi", 4): (1, 1.0)}
+
+
+def test_names_are_not_shuffled_with_their_shortened_texts(spark):
+    import re
+    dim = spark.range(3).selectExpr("id AS Project_Key", "'X' AS Sector", "'Y' AS Project_City_Name", "'Z' AS Project_District_Name",
+                                    "concat('Tower ', id) AS Sub_Project_Name")
+    plan = likely_duplicates(dim)._jdf.queryExecution().sparkPlan().toString()
+    sides = re.findall(r"Project \[([^\n]*) AS key#", plan)
+    assert len(sides) == 2 and not any("name#" in side or "place#" in side for side in sides)
