@@ -141,3 +141,20 @@ def test_fold_sql_equals_fold_column(spark, sf0001):
     a = fold_columns(rows, ["Project_District_Name"])
     b = rows.select("_file", "_row", fx.ascii_fold(F.col("Project_District_Name")).alias("Project_District_Name"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_plan_of_cleaning_does_not_grow_with_the_columns(spark):
+    from tallyfold.operators.cleaning import clean_cells, parse_doubles
+
+    def patterns(n):
+        rows = spark.createDataFrame([], ", ".join(f"c{i} string" for i in range(n)))
+        plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (clean_cells(rows), parse_doubles(rows, rows.columns))]
+        return [plan.count("regexp_replace") for plan in plans]
+
+    spark.conf.set("spark.sql.optimizer.excludedRules", "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation,"
+                   "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation")
+    try:
+        few, many = patterns(2), patterns(40)
+    finally:
+        spark.conf.unset("spark.sql.optimizer.excludedRules")
+    assert few == many and min(few) > 0
