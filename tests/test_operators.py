@@ -10,6 +10,10 @@ from tallyfold.operators import audit, dimensions, news, quality
 from tallyfold.operators.dictionaries import Dictionary
 from tallyfold.operators.versions import latest_version
 from tallyfold.plans.corrections import apply_patches
+from tallyfold.plans.keys import new_members
+from tallyfold.plans.loading import MEMBER_SCHEMA
+from tallyfold.plans.main_sector import MainSectorBatch
+from tallyfold.plans.specs import SECTOR_COLUMNS, SECTOR_MEASURES
 from tallyfold.sources.html_listing import parse_listing
 
 TS = "2023-10-02 09:00:00"
@@ -164,3 +168,19 @@ def test_a_malformed_link_costs_no_other_item(spark):
             "<li class='news-item'><a href='/b'>Good</a></li></ul>")
     pages = spark.createDataFrame([(1, "https://site.example/news", html)], "page_id long, url string, html string")
     assert rows_of(extract_listing(pages), "title", "link") == [("Bad", None), ("Good", "https://site.example/b")]
+
+
+def test_projects_are_found_without_cleaning_measures(spark):
+    names = ["_file", "_row", *SECTOR_COLUMNS]
+    # Made-up submission rows.
+    cells = {"_file": "APT_HAN_20230331.csv", "_row": 1, "Sub_Project_Name": " tower  a", "Project_City_Name": "ha noi",
+             "Project_District_Name": "ba dinh", "Project_Status": "done", "Grade": None, "Primary_Price": "1,000.0"}
+    rows = spark.createDataFrame([tuple(cells.get(n) for n in names)], ", ".join(f"{n} {'long' if n == '_row' else 'string'}" for n in names))
+    entries = _entries(spark, [(1, "City", None, "ha noi", "Ha Noi"), (2, "District", None, "ba dinh", "Ba Dinh"),
+                               (3, "Status", None, "done", "Completed")])
+    dim = spark.createDataFrame([], MEMBER_SCHEMA)
+    whole, projects = MainSectorBatch(rows, entries), MainSectorBatch(rows, entries, measured=False)
+    assert set(whole.looked.columns) - set(projects.looked.columns) == set(SECTOR_MEASURES)
+    found = [[tuple(r) for r in new_members(b.accepted_looked(), dim).collect()] for b in (whole, projects)]
+    assert found[0] == found[1] == [("apartment", "tower a", "ba dinh", "ha noi", None)]
+    assert whole.conformed.first()["Primary_Price"] == 1000.0
