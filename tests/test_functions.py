@@ -21,6 +21,12 @@ def test_squish(spark):
     assert apply(spark, fx.squish, values) == ["a b", None, None, "x y", "lead", "keep"]
 
 
+def test_strip_ws_removes_exactly_unicode_white_space(spark):
+    values = [f"{chr(cp)}a{chr(cp)}b{chr(cp)}" for cp in range(1, 0xD800)]
+    expected = apply(spark, lambda c: F.regexp_replace(c, r"(?U)^\s+|\s+\z", ""), values)
+    assert apply(spark, fx.strip_ws, values) == expected
+
+
 def test_title_case_examples(spark):
     values = ["o'neil 2nd-floor a/b", "ßau", "Q7ZK", None, "", "áb"]
     assert apply(spark, fx.title_case, values) == ["O'Neil 2Nd-Floor A/B", "Ssau", "Q7Zk", None, "", "ÁB"]
