@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from ..functions import audit_number, exact_sum
 from ..operators import news
 from ..operators.audit import TOTAL_KEYS, _sectors_auditing
-from ..plans.main_sector import before_lookups, conform, with_lookups
-from ..operators.dictionaries import Dictionary
+from ..plans.main_sector import MainSectorBatch
 from ..plans.specs import AUDIT_COLUMNS
 from ..sources.file_names import stem
 from ..sources.html_listing import extract_listing
@@ -52,8 +51,7 @@ def _run(groups: DataFrame, keys: Sequence[str], checkpoint: str, output: str) -
 
 def running_totals(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """Streaming aggregate: row count and exact sums per file, sector, city and period."""
-    looked = with_lookups(before_lookups(rows), Dictionary(entries))
-    conformed = conform(looked).withColumn("File_Name", stem("_file"))
+    conformed = MainSectorBatch(rows, entries).conformed.withColumn("File_Name", stem("_file"))
     return conformed.groupBy(*TOTAL_KEYS).agg(F.count(F.lit(1)).alias("Num_Record"),
                                               *[exact_sum(F.col(m)).alias(f"_sum_{m}") for m in AUDIT_COLUMNS])
 

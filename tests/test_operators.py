@@ -184,3 +184,22 @@ def test_projects_are_found_without_cleaning_measures(spark):
     found = [[tuple(r) for r in new_members(b.accepted_looked(), dim).collect()] for b in (whole, projects)]
     assert found[0] == found[1] == [("apartment", "tower a", "ba dinh", "ha noi", None)]
     assert whole.conformed.first()["Primary_Price"] == 1000.0
+
+
+def test_only_rows_of_accepted_files_are_cleaned_whole(spark):
+    names = ["_file", "_row", *SECTOR_COLUMNS]
+    # Made-up submission rows: the second file names an unknown city, the third repeats a project.
+    good = {"_row": 1, "Sub_Project_Name": " tower  a", "Project_City_Name": "ha noi", "Project_District_Name": "ba dinh",
+            "Project_Status": "done", "Developer": "tháp  đôi"}
+    cells = [good | {"_file": "APT_HAN_20230331.csv"}, good | {"_file": "APT_HUE_20230331.csv", "Project_City_Name": "atlantis"},
+             good | {"_file": "APT_DAD_20230331.csv"}, good | {"_file": "APT_DAD_20230331.csv", "_row": 2}]
+    rows = spark.createDataFrame([tuple(c.get(n) for n in names) for c in cells],
+                                 ", ".join(f"{n} {'long' if n == '_row' else 'string'}" for n in names))
+    entries = _entries(spark, [(1, "City", None, "ha noi", "Ha Noi"), (2, "District", None, "ba dinh", "Ba Dinh"),
+                               (3, "Status", None, "done", "Completed")])
+    for reused in (False, True):
+        batch = MainSectorBatch(rows, entries, reused=reused)
+        completed, seen = batch.completed, []
+        batch.completed = lambda checked: seen.append(checked) or completed(checked)
+        assert rows_of(batch.accepted_looked(), "_file", "Sub_Project_Name", "Developer") == [("APT_HAN_20230331.csv", "Tower A", "Thap Doi")]
+        assert [[tuple(r) for r in s.select("_file", "Developer").collect()] for s in seen] == [[("APT_HAN_20230331.csv", "tháp  đôi")]]
