@@ -10,9 +10,9 @@ from tallyfold.operators import audit, dimensions, news, quality
 from tallyfold.operators.dictionaries import Dictionary
 from tallyfold.operators.versions import latest_version
 from tallyfold.plans.corrections import apply_patches
-from tallyfold.plans.keys import new_members
+from tallyfold.plans.keys import new_members, register_members
 from tallyfold.plans.loading import MEMBER_SCHEMA
-from tallyfold.plans.main_sector import MainSectorBatch
+from tallyfold.plans.main_sector import MainSectorBatch, described
 from tallyfold.plans.specs import SECTOR_COLUMNS, SECTOR_MEASURES
 from tallyfold.sources.html_listing import parse_listing
 
@@ -203,3 +203,30 @@ def test_only_rows_of_accepted_files_are_cleaned_whole(spark):
         batch.completed = lambda checked: seen.append(checked) or completed(checked)
         assert rows_of(batch.accepted_looked(), "_file", "Sub_Project_Name", "Developer") == [("APT_HAN_20230331.csv", "Tower A", "Thap Doi")]
         assert [[tuple(r) for r in s.select("_file", "Developer").collect()] for s in seen] == [[("APT_HAN_20230331.csv", "tháp  đôi")]]
+
+
+def test_descriptive_cells_are_cleaned_only_in_first_rows_of_new_members(spark):
+    names = ["_file", "_row", *SECTOR_COLUMNS]
+    # Made-up submission rows: one project in three files.
+    project = {"_row": 1, "Sub_Project_Name": " tower  a", "Project_City_Name": "ha noi", "Project_District_Name": "ba dinh",
+               "Project_Status": "done", "Grade": " mid ", "Developer": "tháp  đôi", "Launch_Year": "2,020"}
+    cells = [project | {"_file": f"APT_HAN_2023{day}.csv"} for day in ("0331", "0630", "0930")]
+    rows = spark.createDataFrame([tuple(c.get(n) for n in names) for c in cells],
+                                 ", ".join(f"{n} {'long' if n == '_row' else 'string'}" for n in names))
+    entries = _entries(spark, [(1, "City", None, "ha noi", "Ha Noi"), (2, "District", None, "ba dinh", "Ba Dinh"),
+                               (3, "Status", None, "done", "Completed"), (4, "Grade", None, "mid", "Mid-End")])
+    batch, dim, seen = MainSectorBatch(rows, entries, reused=True, measured=False), spark.createDataFrame([], MEMBER_SCHEMA), []
+    late = register_members(batch.accepted_projects(), dim, describe=lambda firsts: seen.append(firsts) or described(firsts))
+    assert rows_of(seen[0], "_file", "Developer") == [("APT_HAN_20230331.csv", "tháp  đôi")]
+    shown = ("Project_Key", "Sector", "Project_Name", "Project_Grade", "Current_Status", "Developer")
+    assert rows_of(late, *shown) == [(1, "APARTMENT", "Tower A", "Mid-End", "Completed", "Thap Doi")]
+    assert rows_of(late, *shown) == rows_of(register_members(batch.accepted_looked(), dim), *shown)
+
+
+def test_work_per_value_gives_what_work_per_row_gives(spark):
+    from tallyfold.operators.cleaning import per_value
+    rows = spark.createDataFrame([(1, "a", None), (2, None, None), (3, "a", None), (4, "a", "b"), (5, "", "b")], "id int, x string, y string")
+    seen = []
+    work = lambda df: seen.append(df.count()) or df.withColumn("z", F.concat_ws("-", "x", "y")).withColumn("x", F.upper("x"))
+    assert rows_of(per_value(rows, ["x", "y"], work), "id", "x", "y", "z") == rows_of(work(rows), "id", "x", "y", "z")
+    assert seen == [4, 5]
